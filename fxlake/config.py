@@ -65,3 +65,6 @@ class RunContext:
     run_id: str = "manual-run"
     run_time: dt.datetime = field(
         default_factory=lambda: dt.datetime.now(dt.timezone.utc).replace(microsecond=0))
+
+# Calendar span of the latest-rate polling, for day-by-day dimension lookups.
+POLLING_SPAN = (dt.date(2024, 1, 2), dt.date(2024, 6, 28))
