@@ -78,7 +78,7 @@ def merge_new_facts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         return batch
     stored = stored.select(*FACT_COLUMNS)
     new_rows = batch.join(stored.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    return stored.unionByName(new_rows)
+    return stored.unionByName(new_rows).select(*FACT_COLUMNS)
 
 
 def upsert_facts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -88,4 +88,4 @@ def upsert_facts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         return batch
     stored = stored.select(*FACT_COLUMNS)
     kept = stored.join(batch.select(*FACT_KEY), list(FACT_KEY), "left_anti")
-    return kept.unionByName(batch)
+    return kept.unionByName(batch).select(*FACT_COLUMNS)
