@@ -10,12 +10,13 @@ driver round trips.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from fxlake.config import (
     ALERT_BELOW_PCT, ALERT_CURRENCY, ALERT_FLAG, ANCHOR_CURRENCY, CORE_CURRENCIES,
@@ -107,7 +108,8 @@ def _paired_with_anchor(changes: DataFrame, anchor: str) -> DataFrame:
 
 
 def _correlation_aggs() -> list[Column]:
-    x, y = F.col("x"), F.col("y")
+    # decimal(38,0): squares of changes in 1e-4 units can exceed a long for extreme moves
+    x, y = F.col("x").cast("decimal(38,0)"), F.col("y").cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("n_days"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
             F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy")]
 
@@ -303,8 +305,10 @@ def stale_series(facts: DataFrame, max_lag_days: int = 10) -> DataFrame:
 
 _PAIR_STATS = StructType([
     StructField("currency_a", StringType()), StructField("currency_b", StringType()),
-    *[StructField(c, LongType()) for c in ("n_days", "sx", "sy", "sxx", "syy", "sxy")],
+    StructField("n_days", LongType()),
+    *[StructField(c, DecimalType(38, 0)) for c in ("sx", "sy", "sxx", "syy", "sxy")],
 ])
+_SAFE_INT64 = 2 ** 62
 
 
 def _block_pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -318,7 +322,12 @@ def _block_pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     block_of = pdf.groupby("currency")["blk"].first().reindex(wide.columns).to_numpy()
     present = wide.notna().to_numpy(dtype=np.int64)
     # Values are exact integers of 1e-4 units; integer products keep every sum exact.
+    # int64 is used only when no sum can overflow; otherwise Python integers are.
     x = wide.fillna(0).to_numpy(dtype=np.int64)
+    peak = int(np.abs(x).max()) if x.size else 0
+    if peak * peak * max(len(x), 1) >= _SAFE_INT64:
+        x = x.astype(object)
+        present = present.astype(object)
     n = present.T @ present
     sx = x.T @ present           # sum of a's values on dates where b is present
     sxx = (x * x).T @ present
@@ -328,10 +337,14 @@ def _block_pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     if pdf["blk_a"].iat[0] != pdf["blk_b"].iat[0]:
         keep &= block_of[ia] != block_of[ib]
     ia, ib = ia[keep], ib[keep]
+    def exact(values) -> list:
+        return [Decimal(int(v)) for v in values]
+
     return pd.DataFrame({
-        "currency_a": names[ia], "currency_b": names[ib], "n_days": n[ia, ib],
-        "sx": sx[ia, ib], "sy": sx[ib, ia], "sxx": sxx[ia, ib], "syy": sxx[ib, ia],
-        "sxy": sxy[ia, ib],
+        "currency_a": names[ia], "currency_b": names[ib],
+        "n_days": n[ia, ib].astype(np.int64),
+        "sx": exact(sx[ia, ib]), "sy": exact(sx[ib, ia]), "sxx": exact(sxx[ia, ib]),
+        "syy": exact(sxx[ib, ia]), "sxy": exact(sxy[ia, ib]),
     })
 
 
