@@ -24,7 +24,7 @@ def normalized_text(text: Column) -> Column:
     return F.regexp_replace(collapsed, r"^ | $", "")
 
 
-def fit_router(labelled: DataFrame, features: int = 1 << 18, smoothing: float = 1.0) -> PipelineModel:
+def fit_router(labelled: DataFrame, features: int = 1 << 14, smoothing: float = 1.0) -> PipelineModel:
     """Fit the router on rows with ``text`` and a ``route`` label."""
     data = labelled.select(normalized_text(F.col("text")).alias("norm"), "route") \
         .filter(F.col("norm") != "")

@@ -33,12 +33,9 @@ def _by_series(key: str = "currency"):
     return Window.partitionBy(key).orderBy("date")
 
 
-def latest_date(facts: DataFrame, name: str = "fact table") -> Column:
-    """Scalar subquery: the latest fact date over all series; fails the query if there is none."""
-    m = facts.agg(F.max("date").alias("m"))
-    guarded = m.select(F.when(F.col("m").isNull(),
-                              F.raise_error(F.lit(f"{name} is empty"))).otherwise(F.col("m")))
-    return guarded.scalar()
+def latest_date(facts: DataFrame) -> Column:
+    """Scalar subquery: the latest fact date over all series (evaluated once, on the executors)."""
+    return facts.agg(F.max("date")).scalar()
 
 
 def daily_change(facts: DataFrame) -> DataFrame:

@@ -57,8 +57,14 @@ def rejected_lines_quarantine(spark: SparkSession, data_dir: str,
 
 def conform_history_facts(spark: SparkSession, data_dir: str,
                           run: RunContext | None = None) -> DataFrame:
-    """The fact table: one rate per (currency, date), latest landing wins, tagged by regime."""
-    return facts_ops.conform_facts(valid_lines(spark, data_dir), _run(run).run_time)
+    """The fact table: one rate per (currency, date), latest landing wins, tagged by regime.
+
+    Fails when no valid line exists, i.e. when the fact table would be empty; the check
+    stops at the first valid line instead of building the table twice.
+    """
+    valid = valid_lines(spark, data_dir)
+    quality.require_rows(valid.select("currency"), "fact table")
+    return facts_ops.conform_facts(valid, _run(run).run_time)
 
 
 def replay_history_landings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +73,7 @@ def replay_history_landings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _facts(spark, data_dir, run=None):
-    return conform_history_facts(spark, data_dir, run)
+    return facts_ops.conform_facts(valid_lines(spark, data_dir), _run(run).run_time)
 
 
 def daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +87,21 @@ def _recent(spark, data_dir):
 
 
 def recent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series: latest rate and statistics of the last 30 days of daily changes."""
+    """Per series: latest rate and statistics of the last 30 days of daily changes.
+
+    Fails when the fact table would be empty.
+    """
+    quality.require_rows(valid_lines(spark, data_dir).select("currency"), "fact table")
+    return series.recent_summary(_recent(spark, data_dir))
+
+
+def _summary(spark, data_dir):
     return series.recent_summary(_recent(spark, data_dir))
 
 
 def change_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series ranked by recent mean change, lowest first."""
-    return series.change_ranking(recent_summary(spark, data_dir))
+    return series.change_ranking(_summary(spark, data_dir))
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +151,12 @@ def top_daily_moves(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
 
 def trend_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent direction of each series against USD."""
-    return series.trend_label(recent_summary(spark, data_dir))
+    return series.trend_label(_summary(spark, data_dir))
 
 
 def volatility_leaderboard(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The series with the highest recent volatility."""
-    return series.volatility_leaderboard(recent_summary(spark, data_dir), n)
+    return series.volatility_leaderboard(_summary(spark, data_dir), n)
 
 
 def series_history(spark: SparkSession, data_dir: str, currency: str = "BRL") -> DataFrame:
