@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 #: How a text is cut before merging, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words with the space before them, or white space: the split pattern never matches across their borders.
+_WORDS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format("\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 _NONE = 1 << 62
-_CACHED_PIECES = 400_000
+_CACHED_WORDS, _SLICE_CHARS, _SIDE_BY_SIDE = 1_000_000, 2_000_000, 1 << 14
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -23,76 +26,100 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (row[0].split() for row in lines)}
 
 
-def merged_ids(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one piece: merge the pair of lowest rank, leftmost first, until no pair has a rank.
+class Encoder:
+    """Merges pieces with the ranks of one vocabulary; a token's rank is its id.
 
-    A segment tree over the byte positions holds each pair's rank and position; its root is the next merge. A merge
-    changes at most three leaves, so a piece of n bytes takes n log n steps at most.
+    A segment tree over the byte positions of a piece holds each pair's rank and position, so that its root is the next
+    merge: the lowest rank, leftmost first. A merge updates the leaves of the pairs it changes, on
+    live neighbours, and the nodes above them. Many pieces are merged side by side, one column each.
     """
-    n = len(piece)
-    if piece in ranks or n < 2:
-        return [ranks[piece]] if n else []
-    width = 1 << (n - 1).bit_length()
-    tree = [_NONE] * (2 * width)
-    after, before = list(range(1, n + 2)), list(range(-1, n))  # neighbouring tokens' first bytes
-
-    def pair(at: int) -> int:
-        middle = after[at]
-        rank = ranks.get(piece[at : after[middle]]) if middle < n else None
-        return _NONE if rank is None else rank << 32 | at
-
-    for at in range(n - 1):
-        tree[width + at] = pair(at)
-    for node in range(width - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def put(at: int, value: int) -> None:
-        node = width + at
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
-
-    while tree[1] < _NONE:
-        at = tree[1] & 0xFFFFFFFF
-        gone = after[at]
-        after[at] = after[gone]
-        if after[gone] < n:
-            before[after[gone]] = at
-        put(gone, _NONE)
-        put(at, pair(at))
-        if before[at] >= 0:
-            put(before[at], pair(before[at]))
-    ids, at = [], 0
-    while at < n:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
-class _Pieces(dict):
-    """Encoded pieces by text. Emptied when full: a worker's memory stays bounded on any corpus."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        ids = np.array(merged_ids(piece.encode("utf-8"), self.ranks), np.int32).tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-
-def _encode(ranks, pattern: str, column: str):
+        self.bytes = np.array([ranks[bytes([x])] for x in range(256)])
+        self.factor = max(ranks.values()) + 2
+        pairs = {(ranks[left], ranks[right]): rank for token, rank in ranks.items() for cut in range(1, len(token))
+                 if (left := token[:cut]) in ranks and (right := token[cut:]) in ranks}
+        keys = np.array([left * self.factor + right + 1 for left, right in pairs], np.int64)
+        order = np.argsort(keys)
+        self.keys, self.merged = np.r_[keys[order], _NONE], np.r_[np.array(list(pairs.values()), np.int64)[order], 0]
+        self.words: dict[str, bytes] = {}
+        self.split = regex.compile(SPLIT_PATTERN)
+
+    def _leaves(self, left: np.ndarray, right: np.ndarray, at, width: int) -> np.ndarray:
+        """Rank and position of pairs of tokens; -1 stands for no token."""
+        keys = np.where((left < 0) | (right < 0), -1, left * self.factor + right + 1)
+        found = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[found] == keys, self.merged[found] * width + at, _NONE)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The token ids of each piece, as bytes; memory is the number of pieces times the longest one's length."""
+        width, n = 1 << (max(map(len, pieces)) - 1).bit_length(), len(pieces)
+        sizes = np.array([len(x) for x in pieces])
+        tokens = np.full((width + 1, n), -1)  # the last row stands for what is before the first and after the last token
+        for i, piece in enumerate(pieces):
+            tokens[: len(piece), i] = self.bytes[np.frombuffer(piece, np.uint8)]
+        at = np.arange(width + 1)[:, None]
+        after, before = np.where(at + 1 < sizes, at + 1, width), np.repeat(at - 1, n, axis=1)
+        tree = np.full((2 * width, n), _NONE)
+        tree[width:] = self._leaves(tokens[:-1], tokens[1:], at[:-1], width)
+        for node in range(width - 1, 0, -1):
+            np.minimum(tree[2 * node], tree[2 * node + 1], out=tree[node])
+        own = np.flatnonzero(tree[1] < _NONE) if width > 1 else ()
+        while len(own):
+            rank, at = np.divmod(tree[1, own], width)
+            gone, last = after[at, own], before[at, own]
+            following = after[gone, own]
+            tokens[at, own], tokens[gone, own] = rank, -1
+            after[at, own], before[following, own] = following, at
+            tree[width + gone, own] = _NONE
+            tree[width + at, own] = self._leaves(rank, tokens[following, own], at, width)
+            some = last >= 0
+            tree[width + last[some], own[some]] = self._leaves(tokens[last, own], rank, last, width)[some]
+            nodes = [width + gone, width + at, width + np.where(some, last, at)]
+            for _ in range(width.bit_length() - 1):
+                nodes = [node >> 1 for node in nodes]
+                for node in nodes:
+                    tree[node, own] = np.minimum(tree[2 * node, own], tree[2 * node + 1, own])
+            own = own[tree[1, own] < _NONE]
+        live = tokens.T >= 0
+        ids, ends = tokens.T[live].astype(np.int32).tobytes(), [0, *(4 * np.cumsum(live.sum(axis=1))).tolist()]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of 32-bit numbers. Words already met are looked up."""
+        words = [_WORDS.findall(text) for text in texts]
+        if len(self.words) > _CACHED_WORDS:  # a worker's memory stays bounded on any corpus
+            self.words = {}
+        new = {word: [piece.encode("utf-8") for piece in self.split.findall(word)] for word in set().union(*words) - self.words.keys()}
+        ids, groups = {}, {}
+        for piece in {piece for pieces in new.values() for piece in pieces}:
+            groups.setdefault((len(piece) - 1).bit_length(), []).append(piece)
+        for size, pieces in groups.items():
+            step = max(1, _SIDE_BY_SIDE >> size)
+            for at in range(0, len(pieces), step):
+                ids.update(zip(pieces[at : at + step], self.merge(pieces[at : at + step])))
+        self.words.update((word, b"".join(map(ids.__getitem__, pieces))) for word, pieces in new.items())
+        return [b"".join(map(self.words.__getitem__, own)) for own in words]
+
+
+def _slices(texts: list[str]) -> Iterator[list[str]]:
+    """Consecutive texts of about two million characters in all."""
+    own, size = [], 0
+    for text in texts:
+        own.append(text)
+        size += len(text)
+        if size > _SLICE_CHARS:
+            yield own
+            own, size = [], 0
+    yield own
+
+
+def _encode(ranks, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, split = _Pieces(ranks.value), regex.compile(pattern)
+        encoder = _encoder(ranks)
         for batch in batches:
-            found = [b"".join(map(pieces.__getitem__, split.findall(text.as_py() or ""))) for text in batch["_text"]]
+            texts = [text or "" for text in batch["_text"].to_pylist()]
+            found = [ids for own in _slices(texts) for ids in encoder.encode(own)]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
             kept = [name for name in batch.schema.names if name != "_text"]
@@ -101,17 +128,27 @@ def _encode(ranks, pattern: str, column: str):
     return run
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "ids",
-                 pattern: str = SPLIT_PATTERN) -> DataFrame:
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(ranks) -> Encoder:
+    """One encoder for each broadcast vocabulary, kept with its words while the worker lives."""
+    if ranks._path not in _encoders:
+        _encoders.clear()
+        _encoders[ranks._path] = Encoder(ranks.value)
+    return _encoders[ranks._path]
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of `text` as an array of int; a null or empty text has none.
 
-    Each match of `pattern` is encoded by itself, without special tokens. A column already named like
+    Each match of SPLIT_PATTERN is encoded by itself, without special tokens. A column already named like
     the result is replaced; all others stay, whatever their names.
     """
     kept = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary has a fixed size
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.withColumn("_text", F.col(text)).mapInArrow(_encode(shared, pattern, into), f"{fields}, `{into}` array<int>")
+    return kept.withColumn("_text", F.col(text)).mapInArrow(_encode(shared, into), f"{fields}, `{into}` array<int>")
 
 
 def decode_ids(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -18,19 +18,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown to the longest piece seen."""
+_powers = [np.ones(1, np.uint64)] * 2
 
-    up = down = np.ones(1, np.uint64)
 
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = 1 << (n - 1).bit_length()
-            cls.up, cls.down = (
-                np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base)]) for base in (_BASE, _BASE_INVERSE)
-            )
-        return cls.up, cls.down
+def powers(n: int) -> list[np.ndarray]:
+    """The first n powers, or more, of the hash base and of its inverse modulo 2**64; kept for the longest piece seen."""
+    if len(_powers[0]) < n:
+        size = 1 << (n - 1).bit_length()
+        _powers[:] = (np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base)]) for base in (_BASE, _BASE_INVERSE))
+    return _powers
 
 
 def _piece_hashes(data: bytes) -> np.ndarray:
@@ -38,7 +34,7 @@ def _piece_hashes(data: bytes) -> np.ndarray:
     word = codes != 32
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
-    up, down = _Powers.upto(len(codes))
+    up, down = powers(len(codes))
     sums = np.cumsum((codes + np.uint64(1)) * up[: len(codes)], dtype=np.uint64)
     return mix((sums[ends] - sums[starts]) * down[starts])
 
