@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fxlake.llm.storage import stored
 from fxlake.llm.words import mix, powers
 
-WIDTH, GRAM = 200, 64
+WIDTH, GRAM = 200, 32
 _REACH = WIDTH - GRAM  # how far a string can begin before its anchor
 _PIECE = 1 << 20
 SHARD_BYTES = 4_000_000
@@ -130,12 +130,19 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["gram", "around", "parts", "doc_id", "start", "bytes"]
     for batch in batches:
+        rows = []
         for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
             data = _bytes(text)
-            yield pd.DataFrame([(r["gram"], r["around"], r["parts"], doc_id, max(0, r["at"] - _REACH),
-                                 data[max(0, r["at"] - _REACH) : r["at"] + WIDTH]) for r in wanted],
-                               columns=["gram", "around", "parts", "doc_id", "start", "bytes"])
+            for anchor in wanted:
+                start = max(0, anchor["at"] - _REACH)
+                rows.append((anchor["gram"], anchor["around"], anchor["parts"], doc_id, start, data[start : anchor["at"] + WIDTH]))
+            if len(rows) > 20_000:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
 
 def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
