@@ -19,8 +19,18 @@ def round_half_away(col: Column, places: int) -> Column:
 
 
 def scaled_long(col: Column, places: int) -> Column:
-    """The value as an exact integer count of 10**-places units (value must already be rounded)."""
-    return F.round(col * (10 ** places)).cast("long")
+    """The value as an exact integer count of 10**-places units (value must already be rounded).
+
+    NULL beyond 10**16 units: sums of squares of such values would leave decimal(38,0).
+    """
+    units = F.round(col * (10 ** places))
+    return F.when(F.abs(units) <= 1e16, units).cast("long")
+
+
+def scaled_decimal(col: Column, places: int) -> Column:
+    """Like :func:`scaled_long`, for sums of plain values: exact up to 10**30 units, NULL beyond."""
+    units = F.round(col * (10 ** places))
+    return F.when(F.abs(units) <= 1e30, units).cast("decimal(38,0)")
 
 
 def half_away_ratio(num: Column, den: Column) -> Column:
@@ -46,13 +56,13 @@ def exact_mean(col: Column, in_places: int, out_places: int) -> Column:
     The sum is taken over exact integers (decimal(38,0)), then divided and rounded
     half away from zero in integer arithmetic.
     """
-    units = scaled_long(col, in_places).cast("decimal(38,0)")
+    units = scaled_decimal(col, in_places)
     return _mean_from_units(F.sum(units), F.count(units), in_places, out_places)
 
 
 def exact_window_mean(col: Column, window: WindowSpec, in_places: int, out_places: int) -> Column:
     """Window counterpart of :func:`exact_mean` over the frame of ``window``."""
-    units = scaled_long(col, in_places)
+    units = scaled_decimal(col, in_places)
     return _mean_from_units(F.sum(units).over(window), F.count(units).over(window),
                             in_places, out_places)
 

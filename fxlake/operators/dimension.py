@@ -52,18 +52,18 @@ def scd2_apply(dim: DataFrame | None, snapshot: DataFrame, as_of: dt.date,
     there with the snapshot's rate and date. Unchanged and absent currencies are
     untouched, and snapshot currencies the dimension lacks are not added. With no
     dimension every snapshot currency opens one version. Applying the same snapshot
-    and ``as_of`` again changes nothing.
+    and ``as_of`` again changes nothing. A late snapshot, from before the current version's
+    start, doesn't touch it; a second move on the day it started replaces it.
     """
     if dim is None:
         opened = open_versions(snapshot, as_of)
         return opened, opened.select("currency")
     dim = dim.select(*DIM_COLUMNS)
-    changes = threshold_changes(snapshot, dim.filter(F.col("is_current")), pct)
+    changes = threshold_changes(snapshot, dim.filter(F.col("is_current") & (F.col("valid_from") <= F.lit(as_of))), pct)
     changed = changes.select("currency", F.lit(True).alias("_changed"))
-    # One row per changed currency: bounded by the number of series in a snapshot.
-    flagged = dim.join(F.broadcast(changed), "currency", "left")
+    flagged = dim.join(changed, "currency", "left")
     closing = F.col("is_current") & F.col("_changed").isNotNull()
-    kept = flagged.select(
+    kept = flagged.filter(~(closing & (F.col("valid_from") == F.lit(as_of)))).select(
         "currency", "rate", "base", "date", "valid_from",
         F.when(closing, F.lit(as_of)).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(closing, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"))
@@ -149,10 +149,9 @@ class DimensionIntegrityError(RuntimeError):
 
 def require_sound(dim: DataFrame) -> DataFrame:
     """Fail the run if :func:`integrity_problems` finds anything; else return ``dim``."""
-    problems = integrity_problems(dim)
-    if not problems.isEmpty():
-        found = problems.limit(20).collect()
-        raise DimensionIntegrityError(f"dimension has problems: {found}")
+    found = integrity_problems(dim).groupBy("problem").count().orderBy("problem").collect()  # a few kinds of problem
+    if found:
+        raise DimensionIntegrityError("series with problems: " + ", ".join(f"{r['problem']} {r['count']}" for r in found))
     return dim
 
 

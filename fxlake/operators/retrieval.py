@@ -206,7 +206,8 @@ def cosine_top_k(questions: DataFrame, index: DataFrame, k: int = RETRIEVAL_K,
     n_q = questions.count()
     n_c = index.count()
     if n_q == 0 or n_c == 0:
-        return questions.sparkSession.createDataFrame([], _HIT_SCHEMA.add("rank", IntegerType()))
+        return questions.sparkSession.createDataFrame(
+            [], "question_id long, rank int, path string, origin string, chunk_no int, score double")
     nqb = max(1, -(-n_q // block_rows))
     ncb = max(1, -(-n_c // block_rows))
     q_side = questions.select(

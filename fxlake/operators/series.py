@@ -97,11 +97,12 @@ def _paired_with_anchor(changes: DataFrame, anchor: str) -> DataFrame:
     # bounded by the date span, not by the number of series or lines.
     anchor_side = F.broadcast(
         changes.filter(F.col("currency") == anchor)
-        .select("date", scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("y")))
+        .select("date", scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("y"))
+        .filter("y is not null"))
     return (changes.filter(F.col("currency") != anchor)
             .select("currency", "date", "regime",
                     scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("x"))
-            .join(anchor_side, "date"))
+            .filter("x is not null").join(anchor_side, "date"))
 
 
 def _correlation_aggs() -> list[Column]:
@@ -361,7 +362,7 @@ def correlation_matrix(changes: DataFrame, series_per_block: int = 256,
     x = changes.select("currency", "date",
                        scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("x"),
                        F.year("date").alias("year"),
-                       F.pmod(F.xxhash64("currency"), F.lit(n_blocks)).alias("blk"))
+                       F.pmod(F.xxhash64("currency"), F.lit(n_blocks)).alias("blk")).filter("x is not null")
     # Each row joins every block pair that contains its block: n_blocks copies.
     other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1).cast("long")))
     replicated = (x.select("*", other.alias("other"))

@@ -29,6 +29,18 @@ def _is_json_number(value: Column) -> Column:
         | kind.startswith("DECIMAL")
 
 
+def _rates(body: Column) -> Column:
+    """The entries of a body's ``rates``, the last of each repeated key; NULL if the body isn't one JSON object."""
+    rates = F.from_json(F.when(body.rlike(r"\}\s*$"), body), RATES_BODY).getField("rates")
+    keys = F.map_keys(rates)
+    last = F.filter(F.map_entries(rates), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(F.map_entries(rates))
+
+
+def _is_usable(entry: Column, base: Column) -> Column:
+    return (entry["key"] != base) & _is_json_number(entry["value"])
+
+
 def rate_entries(payloads: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per usable rates entry of a successful poll, with the poll's metadata.
 
@@ -36,10 +48,10 @@ def rate_entries(payloads: DataFrame, labels: DataFrame) -> DataFrame:
     poll's base, and its value is a JSON number. The target set is the label lookup,
     a small reference table the planner broadcasts.
     """
-    rates = F.from_json(F.col("body"), RATES_BODY).getField("rates")
     entries = (payloads.filter(F.col("http_status") == 200)
-               .select("payload_id", "base", "fetched_at", F.explode(rates).alias("key", "value"))
-               .filter((F.col("key") != F.col("base")) & _is_json_number(F.col("value"))))
+               .select("payload_id", "base", "fetched_at", F.explode(_rates(F.col("body"))).alias("entry"))
+               .filter(_is_usable(F.col("entry"), F.col("base")))
+               .select("payload_id", "base", "fetched_at", "entry.key", "entry.value"))
     targets = labels.select(F.col("currency").alias("key")).distinct()
     return (entries.join(targets, "key", "left_semi")
             .select("payload_id", "base", F.col("key").alias("currency"),
@@ -59,24 +71,23 @@ def stamp_snapshot_lineage(entries: DataFrame, run: RunContext,
     )
 
 
-def quarantine_payloads(payloads: DataFrame, entries: DataFrame) -> DataFrame:
+def quarantine_payloads(payloads: DataFrame, labels: DataFrame) -> DataFrame:
     """Polls that yield no usable rate, with the first reason that applies.
 
-    Reasons in order: HTTP error, empty body, invalid JSON, no ``rates`` object, no
-    usable entry. The last one is an anti join on ``payload_id`` against ``entries``.
+    Reasons in order: HTTP error, empty body, invalid JSON, no ``rates`` object, no usable entry. Each poll is judged by itself, in
+    one scan; the target currencies go along as one small array from the label lookup.
     """
-    rates = F.from_json(F.col("body"), RATES_BODY).getField("rates")
+    body, targets = F.col("body"), labels.agg(F.collect_set("currency").alias("targets"))
+    usable = F.exists("rates", lambda e: _is_usable(e, F.col("base")) & F.array_contains("targets", e["key"]))
+    is_object = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$") & F.get_json_object(body, "$").isNotNull()
     reason = (F.when(F.col("http_status") != 200, F.lit(REASON_HTTP))
-              .when(F.col("body").isNull() | F.col("body").rlike(r"(?U)^\s*$"), F.lit(REASON_EMPTY))
-              .when(F.try_parse_json(F.col("body")).isNull(), F.lit(REASON_INVALID))
-              .when(rates.isNull(), F.lit(REASON_NO_RATES)))
-    classified = payloads.select("payload_id", "base", "fetched_at", "http_status",
-                                 reason.alias("reason"))
-    early = classified.filter(F.col("reason").isNotNull())
-    no_targets = (classified.filter(F.col("reason").isNull())
-                  .join(entries.select("payload_id").distinct(), "payload_id", "left_anti")
-                  .withColumn("reason", F.lit(REASON_NO_TARGETS)))
-    return early.unionByName(no_targets)
+              .when(body.isNull() | body.rlike(r"(?U)^\s*$"), F.lit(REASON_EMPTY))
+              .when(F.col("rates").isNull() & ~is_object, F.lit(REASON_INVALID))
+              .when(F.col("rates").isNull(), F.lit(REASON_NO_RATES))
+              .when(~usable, F.lit(REASON_NO_TARGETS)))
+    return (payloads.withColumn("rates", _rates(body)).crossJoin(F.broadcast(targets))  # one row
+            .select("payload_id", "base", "fetched_at", "http_status", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
 
 
 def count_by_base(snapshot: DataFrame) -> DataFrame:

@@ -140,7 +140,8 @@ def run_mart_query(spark: SparkSession, sql: str, args: dict | None = None,
     is for trusted callers: a query can still call any SQL function.
     """
     body = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({body}) AS caller_query", args=args or {}).limit(limit)
+    # The line break ends a comment in the caller's last line.
+    return spark.sql(f"SELECT * FROM ({body}\n) AS caller_query", args=args or {}).limit(limit)
 
 
 DASHBOARD_QUERY = """
@@ -166,8 +167,8 @@ def refresh_fx_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
 
     ``previous_root`` is the folder of the previous run: its dimension and facts are
     the state this run extends (insert-only facts, threshold-versioned dimension), so
-    a rerun on the same input adds no fact rows and no versions. Returns one row per
-    written table.
+    a rerun on the same input adds no fact rows and no versions. The run stops if that folder lacks either
+    or can't be read, and if a served table can't be exported anywhere. Returns one row per written table.
     """
     run = run or RunContext()
     root = lake_root or new_work_dir(spark, "refresh")
@@ -189,9 +190,8 @@ def refresh_fx_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     written["raw_snapshot"] = sinks.write_table(require_rows(snap, "snapshot load"),
                                                 os.path.join(root, "raw_snapshot"), ("base",))
     latest = snapshots.latest_usd_quotes(entries)
-    prev_dim_path = previous_root and os.path.join(previous_root, "dim_rate")
-    prev_dim = (spark.read.schema(schemas.DIM_RATE).parquet(prev_dim_path)
-                if prev_dim_path and sinks.table_exists(spark, prev_dim_path) else None)
+    prev_dim = (sinks.stored_table(spark, os.path.join(previous_root, "dim_rate"), schemas.DIM_RATE)
+                if previous_root else None)
     next_dim, changes = dimension.scd2_apply(prev_dim, latest, run.run_time.date(), pct)
     dim_path = os.path.join(root, "dim_rate")
     if prev_dim is not None and changes.isEmpty():
@@ -204,15 +204,18 @@ def refresh_fx_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     if last_dates is not None and start is None:
         valid = normalize.last_n_dates(valid, last_dates)
     batch = facts_ops.conform_facts(valid, run.run_time)
-    prev_facts_path = previous_root and os.path.join(previous_root, "fact_rate")
-    prev_facts = (spark.read.schema(schemas.FACT_RATE).parquet(prev_facts_path)
-                  if prev_facts_path and sinks.table_exists(spark, prev_facts_path) else None)
+    prev_facts = (sinks.stored_table(spark, os.path.join(previous_root, "fact_rate"), schemas.FACT_RATE)
+                  if previous_root else None)
     facts = sinks.write_table(facts_ops.merge_new_facts(prev_facts, batch),
                               os.path.join(root, "fact_rate"), ("currency",))
     written["fact_rate"] = facts
 
     written.update(write_marts(facts, root))
     served = {"facts": facts, **{k: written[k] for k in SERVED if k != "facts"}}
-    sinks.export_with_csv_fallback(served, jdbc_url, os.path.join(root, "export"), None, SERVED)
+    exported = sinks.export_with_csv_fallback(served, jdbc_url, os.path.join(root, "export"), None, SERVED)
+    written["export_status"] = sinks.write_table(exported, os.path.join(root, "export_status"))
+    failed = [row["table_name"] for row in exported.filter("not ok").collect()]
+    if failed:
+        raise RuntimeError(f"neither the database nor the CSV folder took {', '.join(failed)}; see {root}/export_status")
     return _status(spark, written, root)
 

@@ -12,6 +12,7 @@ import logging
 import os
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
@@ -28,7 +29,9 @@ EXPORT_STATUS = StructType([
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                 mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (optionally partitioned) and return it read back."""
-    writer = df.write.mode(mode)
+    # Rows of a partition are brought together first, so that the number of files follows the data and not the
+    # number of tasks; large partitions are split.
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -37,14 +40,27 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True if a Parquet table can be read at ``path``."""
+    """False only if there is nothing at ``path``.
+
+    Any other failure (no access, a damaged file, a broken connection) is raised: a table that cannot be read
+    now must not be taken for one that was never written.
+    """
     try:
-        spark.read.parquet(path).schema
-    except Exception:
-        return False
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
     return True
 
 
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that an earlier run left at ``path``; an error if it is missing."""
+    if not table_exists(spark, path):
+        raise FileNotFoundError(f"no table of an earlier run at {path}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def first_line(error: BaseException) -> str:
     text = str(error).strip()
     return text.splitlines()[0] if text else type(error).__name__

@@ -115,14 +115,17 @@ def test_poll_flattening(spark):
         (5, "r", "USD", t, t, 200, '{"rates":{"BRL":5', "p"),
         (6, "r", "USD", t, t, 503, None, "p"),
         (7, "r", "USD", t, t, 200, "   ", "p"),
+        (8, "r", "GBP", t, t, 200, '{"rates":{"BRL":5.5,"GBP":1,"BRL":6.5}}', "p"),
+        (9, "r", "GBP", t, t, 200, '{"rates":{"BRL":5.5}} and more', "p"),
     ], "payload_id bigint, run_id string, base string, fetched_at timestamp, landed_at timestamp, "
        "http_status int, body string, poller string")
     entries = snapshots.rate_entries(polls, labels)
     got = sorted((r.payload_id, r.currency, r.rate) for r in entries.collect())
-    assert got == [(1, "BRL", 5.0), (1, "EUR", 0.8), (2, "BRL", 6.25), (2, "USD", 1.25)]
-    q = {r.payload_id: r.reason for r in snapshots.quarantine_payloads(polls, entries).collect()}
+    assert got == [(1, "BRL", 5.0), (1, "EUR", 0.8), (2, "BRL", 6.25), (2, "USD", 1.25),
+                   (8, "BRL", 6.5)]
+    q = {r.payload_id: r.reason for r in snapshots.quarantine_payloads(polls, labels).collect()}
     assert q == {3: "no_target_rates", 4: "no_rates", 5: "invalid_json", 6: "http_error",
-                 7: "empty_body"}
+                 7: "empty_body", 9: "invalid_json"}
     latest = snapshots.latest_usd_quotes(entries).collect()
     assert sorted((r.currency, r.rate, r.date) for r in latest) == [
         ("BRL", 5.0, D(2024, 1, 2)), ("EUR", 0.8, D(2024, 1, 2))]

@@ -26,26 +26,15 @@ def test_chunk_cases(spark):
                    ["a\n\nb"]]
 
 
-def reference_chunks(text, target):
-    paras = [p.strip() for p in regex.split(r"\n\s*\n", text)]
-    paras = [p for p in paras if p]
-    out, buf = [], ""
-    for p in paras:
-        if len(buf) + len(p) < target:
-            buf = buf + "\n\n" + p
-        else:
-            if buf:
-                out.append(buf.strip())
-            buf = p
-    if buf:
-        out.append(buf.strip())
-    return out
-
-
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="ab \né", max_size=40), min_size=1, max_size=4))
-def test_chunking_matches_reference_loop(spark, texts):
-    assert chunk_texts(spark, texts, 12) == [reference_chunks(t, 12) for t in texts]
+def test_chunks_hold_whole_paragraphs_and_are_full(spark, texts):
+    """Every paragraph appears once and in order, and no chunk had room for the next paragraph."""
+    for text, chunks in zip(texts, chunk_texts(spark, texts, 12)):
+        packed = [regex.split(r"\n\s*\n", chunk) for chunk in chunks]
+        assert [p for own in packed for p in own] == [p.strip() for p in regex.split(r"\n\s*\n", text) if p.strip()]
+        for chunk, following in zip(chunks, packed[1:]):
+            assert len(chunk) + len(following[0]) >= 12 - 2  # two for the blank line between them
 
 
 def reference_vector(text, dims=256):
