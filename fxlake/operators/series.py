@@ -92,6 +92,26 @@ def threshold_alerts(rows: DataFrame, currency: str = ALERT_CURRENCY,
             .select("date", "currency", "rate", "change_pct", F.lit(flag).alias("flag")))
 
 
+def mart_listing(ranking: DataFrame, alerts: DataFrame, correlations: DataFrame) -> DataFrame:
+    """Three marts as one listing: each in its reading order, with the position of every row.
+
+    The marts hold a row for each series, or for each day of the recent window, so each is numbered in one task.
+    """
+    def part(rows: DataFrame, listing: str, order: list[Column], **columns: Column) -> DataFrame:
+        kinds = {"date": "date", "rate": "double", "value": "double", "volatility": "double", "n_days": "long"}
+        return rows.select(F.lit(listing).alias("listing"), F.row_number().over(Window.orderBy(*order)).alias("position"), "currency",
+                           *[columns.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items()])
+
+    col = F.col
+    parts = (part(ranking, "ranking", [col("rank"), col("currency")], rate=round_half_away(col("latest_rate"), 4),
+                  value=col("mean_change"), volatility=col("volatility"))
+             .unionByName(part(alerts, "alerts", [col("date").desc()], date=col("date"), rate=round_half_away(col("rate"), 4),
+                               value=col("change_pct")))
+             .unionByName(part(correlations, "correlations", [col("correlation").desc_nulls_last(), col("currency")],
+                               value=col("correlation"), n_days=col("n_days"))))
+    return parts.orderBy(F.array_position(F.array(*map(F.lit, ("ranking", "alerts", "correlations"))), col("listing")), "position")
+
+
 def _paired_with_anchor(changes: DataFrame, anchor: str) -> DataFrame:
     # The anchor side is one series: at most one row per calendar date, so its size is
     # bounded by the date span, not by the number of series or lines.

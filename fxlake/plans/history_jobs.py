@@ -9,6 +9,8 @@ always derived exactly as the refresh pipeline derives it.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,10 @@ from fxlake.config import (
 from fxlake.functions.dates import strict_iso_date
 from fxlake.operators import facts as facts_ops
 from fxlake.operators import normalize, quality, series
-from fxlake.sources import tables
+from fxlake.session import new_work_dir
+from fxlake.sources import sinks, tables
+
+log = logging.getLogger("fxlake")
 
 
 def _run(run: RunContext | None) -> RunContext:
@@ -40,6 +45,20 @@ def load_history_backfill(spark: SparkSession, data_dir: str, run: RunContext |
                                        tables.labels(spark, data_dir), _run(run), start=start)
 
 
+def load_history_files(spark: SparkSession, folder: str, labels: DataFrame, run: RunContext | None = None,
+                       start: dt.date = BACKFILL_START, root: str | None = None) -> DataFrame:
+    """Load a folder of headed daily-rate CSV files into a raw history table, partitioned by month.
+
+    Keeps and converts lines as :func:`load_history_backfill` does. Stops before writing if no line survives. Logs
+    the labels without a mapping and the expected labels that no file has.
+    """
+    lines = tables.history_files(spark, folder)
+    raw = quality.require_rows(normalize.load_history_rows(lines, labels, _run(run), start=start), "history load")
+    for row in quality.coverage_audit(lines, labels).collect():  # at most one row for each label
+        log.warning("label %s", row.asDict())
+    return sinks.write_table(raw, os.path.join(root or new_work_dir(spark, "history-files"), "raw_history"), ("year_month",))
+
+
 def load_history_incremental(spark: SparkSession, data_dir: str, run: RunContext | None = None,
                              n_dates: int = INCREMENTAL_DATES) -> DataFrame:
     """Raw-history rows of an incremental load: the latest ``n_dates`` distinct dates only."""
@@ -109,6 +128,15 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.threshold_alerts(_recent(spark, data_dir))
 
 
+def mart_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranking, the alerts and the anchor correlations in reading order, to review a mart run."""
+    facts = _facts(spark, data_dir)
+    changes = series.daily_change(facts)
+    recent = series.recent_window(changes, facts)
+    return series.mart_listing(series.change_ranking(series.recent_summary(recent)), series.threshold_alerts(recent),
+                               series.anchor_correlation(changes))
+
+
 def anchor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each series' changes with the anchor's over all history."""
     return series.anchor_correlation(daily_change(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fxlake import schemas
@@ -34,6 +35,21 @@ def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fx_history_rows")
 
 
+def history_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of a folder of daily-rate CSV files: landing_file, obs_date, country and rate_text.
+
+    Fields are found by each file's own header line, as deliveries order their columns differently.
+    """
+    names = [field.name for field in schemas.HISTORY_CSV]
+    lines = (spark.read.option("multiLine", True).option("escape", '"').csv(folder, schema="a string, b string, c string")
+             .select(F.array("a", "b", "c").alias("fields"), F.col("_metadata.file_path").alias("landing_file")))
+    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), "fields")) == 0
+    headers = lines.filter(is_header).groupBy("landing_file").agg(F.first("fields").alias("header"))
+    field = lambda name: F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
+    return (lines.filter(~is_header).join(headers, "landing_file")
+            .select("landing_file", *[field(name).alias(to) for name, to in zip(names, ("obs_date", "country", "rate_text"))]))
+
+
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fx_labels")
 
