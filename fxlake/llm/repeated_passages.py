@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from fxlake.llm.storage import stored
 from fxlake.llm.words import mix, powers
 
-WIDTH, GRAM = 200, 32
+WIDTH, GRAM = 200, 64
 _REACH = WIDTH - GRAM  # how far a string can begin before its anchor
 _PIECE = 1 << 20
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 1_500_000
 
 
 def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
@@ -198,13 +198,12 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     every = stored(docs.filter(f"octet_length(text) >= {WIDTH}")
                    .mapInPandas(_anchor_rows, "doc_id long, at long, gram long, around long"), "anchors")
-    twice = (every.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
-             .filter("n > 1").select("gram", (F.col("a") != F.col("b")).alias("mixed")))
-    shared = stored(every.join(twice, "gram"), "shared-anchors")
-    kinds = stored(shared.groupBy("gram", "around", "mixed").agg(
+    twice = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
+    shared = stored(every.join(twice, "gram", "left_semi"), "shared-anchors")
+    kinds = stored(shared.groupBy("gram", "around").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")), "surroundings")
-    parts = (kinds.filter("mixed").groupBy("gram")
-             .agg(F.ceil(F.count(F.lit(1)) * (WIDTH + _REACH) / SHARD_BYTES).cast("int").alias("parts")))
+    parts = (kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1")
+             .select("gram", F.ceil(F.col("kinds") * (WIDTH + _REACH) / SHARD_BYTES).cast("int").alias("parts")))
     wanted = (kinds.join(parts, "gram").select("first.*", "gram", "around", "parts").groupBy("doc_id")
               .agg(F.collect_list(F.struct("at", "gram", "around", "parts")).alias("wanted")))
     part = F.pmod(F.col("around"), F.col("parts"))
@@ -217,7 +216,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     low = F.greatest(F.col("at") - _REACH, F.lit(0))
     whole = (shared.join(kinds.filter("n > 1").select("gram", "around"), ["gram", "around"], "left_semi")
              .select("doc_id", low.alias("start"), (F.col("at") + WIDTH).alias("end")))
-    partly = (shared.join(kinds.filter("n = 1 and mixed").select("gram", "around"), ["gram", "around"], "left_semi")
+    partly = (shared.join(kinds.filter("n = 1").select("gram", "around"), ["gram", "around"], "left_semi")
               .join(found.select("gram", "around", F.explode("spans").alias("s")), ["gram", "around"])
               .select("doc_id", (low + F.col("s.first")).alias("start"), (low + F.col("s.last")).alias("end")))
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
