@@ -150,6 +150,45 @@ def embed_with(df: DataFrame, embed_batch: Callable[[list[str]], np.ndarray],
     return df.mapInPandas(run, out_schema)
 
 
+def _tokens(texts: DataFrame, keys: list[str]) -> DataFrame:
+    return texts.select(*keys, F.explode(F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), F.lit(0))).alias("token"))
+
+
+def weighted_words(vectors: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Word vectors as an embedding model for ``chunks``: token, vector and a weight that is higher for rarer words."""
+    used = _tokens(chunks, ["path", "chunk_no"]).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    total = F.lit(chunks.count())
+    return (vectors.join(used, "token", "left")
+            .select("token", "vector", F.log(1 + total / F.coalesce("n", F.lit(1))).alias("weight")))
+
+
+def embed_words(texts: DataFrame, words: DataFrame, keys: list[str], dims: int = 64) -> DataFrame:
+    """Embed ``text`` as the weighted mean of its words' vectors, scaled to unit length.
+
+    ``keys`` identify a text. Words that the model lacks don't count; a text without known words gets a zero vector.
+    Sums are partly formed before the shuffle, so a long text costs no more there than a short one.
+    """
+    sums = F.array(*[F.sum(F.col("weight") * F.col("vector")[i]) for i in range(dims)])
+    known = _tokens(texts, keys).join(words, "token").groupBy(*keys).agg(sums.alias("sums"))
+    length = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + x * x))
+    unit = F.transform("sums", lambda x: F.coalesce(F.try_divide(x, F.col("length")), F.lit(0.0)).cast("float"))
+    return (texts.join(known.withColumn("length", length).select(*keys, unit.alias("embedding")), keys, "left")
+            .withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0).cast("float"), dims))))
+
+
+def chunk_reference(index: DataFrame, hits: DataFrame) -> DataFrame:
+    """Every chunk's size, digest and non-zero index entries, and how often and how well questions find it."""
+    found = hits.groupBy("path", "chunk_no").agg(
+        F.count(F.lit(1)).alias("n_hits"), F.count_if(F.col("rank") == 1).alias("n_first"), F.max("score").alias("best_score"))
+    places = F.transform("embedding", lambda x, i: F.when(x != 0, i))
+    return (index.join(found, ["path", "chunk_no"], "left")
+            .select("path", "chunk_no", F.length("text").cast("long").alias("n_chars"), F.md5("text").alias("text_md5"),
+                    F.array_compact(places).alias("buckets"),
+                    F.filter("embedding", lambda x: x != 0).cast("array<int>").alias("counts"),
+                    F.coalesce("n_hits", F.lit(0)).cast("long").alias("n_hits"),
+                    F.coalesce("n_first", F.lit(0)).cast("long").alias("n_first"), "best_score"))
+
+
 def check_vector_lengths(index: DataFrame) -> DataFrame:
     """Fail unless every embedding has the same length; return the index unchanged."""
     row = index.agg(F.min(F.size("embedding")).alias("lo"),

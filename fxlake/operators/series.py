@@ -395,3 +395,39 @@ def correlation_matrix(changes: DataFrame, series_per_block: int = 256,
         F.sum("n_days").alias("n_days"),
         *[F.sum(c).alias(c) for c in ("sx", "sy", "sxx", "syy", "sxy")])
     return totals.select("currency_a", "currency_b", _correlation_value(), "n_days")
+
+
+def dollar_index(changes: DataFrame) -> DataFrame:
+    """Broad strength of the dollar: an index of all series, each weighing the same on every date.
+
+    A date's factor is the geometric mean of ``rate / prev_rate``; the level is 100 times the product of all factors
+    so far, so it rises as the dollar does. The running product sees one row a date.
+    """
+    ratio = F.col("rate") / F.col("prev_rate")
+    days = changes.groupBy("date").agg(
+        F.count(F.lit(1)).alias("n_currencies"), F.count_if(ratio > 1).alias("n_weaker"), F.avg(F.log(ratio)).alias("step"))
+    level = F.exp(F.sum("step").over(Window.orderBy("date"))) * 100
+    return days.select("date", "n_currencies", "n_weaker", level.alias("index_level"))
+
+
+def depreciation_episodes(facts: DataFrame) -> DataFrame:
+    """Every stretch in which a series was weaker than its strongest level so far.
+
+    A stretch starts after the fact with the lowest rate so far and ends before the next fact at or below that rate;
+    ``recovered_date`` is that fact's date, NULL while there is none. One shuffle, by series.
+    """
+    by_date = _by_series()
+    lowest = F.min("rate").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    marked = (facts.select("currency", "date", "rate", F.coalesce(F.col("rate") > lowest, F.lit(False)).alias("under"))
+              .withColumn("low_no", F.count_if(~F.col("under")).over(by_date)))
+    # Each group is one low and the weaker facts that follow it.
+    highest = F.max(F.when(F.col("under"), F.struct("rate", (-F.unix_date("date")).alias("earliest"))))
+    groups = marked.groupBy("currency", "low_no").agg(
+        F.min("date").alias("low_date"), F.min("rate").alias("low_rate"), highest.alias("peak"),
+        F.count_if("under").alias("n_facts"))
+    next_low = F.lead("low_date").over(Window.partitionBy("currency").orderBy("low_no"))
+    return (groups.withColumn("recovered_date", next_low).filter("n_facts > 0")
+            .select("currency", "low_date", "low_rate", F.date_from_unix_date(-F.col("peak.earliest")).alias("peak_date"),
+                    F.col("peak.rate").alias("peak_rate"),
+                    ((F.col("peak.rate") - F.col("low_rate")) / F.col("low_rate") * 100).alias("rise_pct"),
+                    "n_facts", "recovered_date"))

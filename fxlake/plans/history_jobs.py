@@ -274,3 +274,12 @@ def late_lines_report(spark: SparkSession, data_dir: str, late_after_days: int =
     """How late valid lines land, per series."""
     return quality.late_lines_report(valid_lines(spark, data_dir), late_after_days)
 
+
+def dollar_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dollar's broad strength on every date, from all series' daily changes."""
+    return series.dollar_index(daily_change(spark, data_dir))
+
+
+def depreciation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each currency fell from its strongest level, and when it recovered."""
+    return series.depreciation_episodes(_facts(spark, data_dir))

@@ -302,3 +302,25 @@ first_landed AS (
 SELECT currency, 'USD' AS base, date, rate, """ + REGIME_CASE.format(d="date") + """ AS regime,
   landed_at AS _processed_at
 FROM first_landed WHERE rn = 1"""
+
+DOLLAR_INDEX_SQL = "WITH " + FACTS_CTE + """,
+days AS (
+  SELECT date, count(*) AS n_currencies, count(*) FILTER (rate > prev_rate) AS n_weaker, avg(ln(rate / prev_rate)) AS step
+  FROM changes GROUP BY date
+)
+SELECT date, n_currencies, n_weaker, 100 * exp(sum(step) OVER (ORDER BY date)) AS index_level FROM days"""
+
+# Lows are found by comparison with all earlier facts; each episode lies between two neighbouring lows.
+DEPRECIATION_EPISODES_SQL = "WITH " + FACTS_CTE + """,
+lowest AS (
+  SELECT *, min(rate) OVER (PARTITION BY currency ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS low
+  FROM facts
+),
+lows AS (
+  SELECT currency, date AS low_date, rate AS low_rate, lead(date) OVER (PARTITION BY currency ORDER BY date) AS recovered_date
+  FROM lowest WHERE low IS NULL OR rate <= low
+)
+SELECT l.currency, low_date, low_rate, arg_max(f.date, (f.rate, -epoch(f.date))) AS peak_date, max(f.rate) AS peak_rate,
+  (max(f.rate) - low_rate) / low_rate * 100 AS rise_pct, count(*) AS n_facts, recovered_date
+FROM lows l JOIN facts f ON f.currency = l.currency AND f.date > low_date AND (recovered_date IS NULL OR f.date < recovered_date)
+GROUP BY l.currency, low_date, low_rate, recovered_date"""

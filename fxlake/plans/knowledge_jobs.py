@@ -1,18 +1,25 @@
 """Jobs over the knowledge base and the users' questions: files, chunks, index, retrieval.
 
 Every job takes ``(spark, data_dir)`` and reads ``kb_docs`` and, for retrieval and
-routing, ``kb_questions`` of ``data_dir``.
+routing, ``kb_questions`` of ``data_dir``. Answers also need the landed daily rates.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.config import CHUNK_TARGET_CHARS, RETRIEVAL_K
-from fxlake.operators import retrieval, routing
+from fxlake.operators import answers, retrieval, routing
 from fxlake.operators.quality import require_rows
-from fxlake.sources import tables
+from fxlake.plans import refresh
+from fxlake.session import new_work_dir
+from fxlake.sources import sinks, tables
+
+# Chunks put beside the numbers of a hybrid answer, or that make up a conceptual one.
+ANSWER_CHUNKS = 2
 
 
 def scan_knowledge_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +70,50 @@ def route_questions(spark: SparkSession, data_dir: str, holdout_mod: int = 5) ->
                              & (F.pmod(F.col("question_id"), F.lit(holdout_mod)) != 0))
     model = routing.fit_router(train)
     return routing.route(model, questions)
+
+
+def knowledge_chunk_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chunk with its digest, index entries and hits, to compare two builds of the knowledge base row by row."""
+    index = sinks.write_table(build_hashed_index(spark, data_dir), new_work_dir(spark, "hashed-index"))
+    return retrieval.chunk_reference(index, retrieval.cosine_top_k(embedded_questions(spark, data_dir), index))
+
+
+def _word_index(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored index of word-vector embeddings and the model that made it."""
+    chunks = sinks.write_table(chunk_documents(spark, data_dir), os.path.join(root, "chunks"))
+    vectors = tables.read_table(spark, data_dir, "kb_word_vectors")
+    words = sinks.write_table(retrieval.weighted_words(vectors, chunks), os.path.join(root, "words"))
+    index = retrieval.embed_words(chunks, words, ["path", "chunk_no"])
+    return sinks.write_vector_index(index.select("path", "origin", "chunk_no", "text", "embedding"),
+                                    os.path.join(root, "index")), words
+
+
+def build_knowledge_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Embed every chunk by the meaning of its words and store the vector index under ``root``."""
+    return _word_index(spark, data_dir, root or new_work_dir(spark, "knowledge-index"))[0]
+
+
+def _sql_answers(spark: SparkSession, data_dir: str, questions: DataFrame) -> DataFrame:
+    served = refresh.write_facts_and_marts(spark, data_dir, new_work_dir(spark, "served"))
+    for name, table in served.items():
+        table.createOrReplaceTempView(name)
+    return answers.answer_with_sql(questions, tables.read_table(spark, data_dir, "kb_sql_forms"))
+
+
+def text_to_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result rows of every numeric question's SQL over the served tables."""
+    numeric = route_questions(spark, data_dir).filter("route = 'numeric'").select("question_id").distinct()
+    return _sql_answers(spark, data_dir, tables.kb_questions(spark, data_dir).join(numeric, "question_id", "left_semi"))
+
+
+def answer_questions(spark: SparkSession, data_dir: str, k: int = ANSWER_CHUNKS) -> DataFrame:
+    """A worded answer to every question: from the served tables, the knowledge base or both, as it was routed."""
+    root = new_work_dir(spark, "answers")
+    routed = sinks.write_table(route_questions(spark, data_dir), os.path.join(root, "routes"))
+    questions = tables.kb_questions(spark, data_dir)
+    of_route = lambda *routes: questions.join(routed.filter(F.col("route").isin(*routes)), "question_id", "left_semi")
+    numbers = answers.word_numbers(_sql_answers(spark, data_dir, of_route("numeric", "hybrid")))
+    index, words = _word_index(spark, data_dir, root)
+    asked = retrieval.non_blank_questions(of_route("conceptual", "hybrid")).select("question_id", "text")
+    hits = retrieval.cosine_top_k(retrieval.embed_words(asked, words, ["question_id"]), index, k)
+    return answers.word_answers(routed, numbers, retrieval.assemble_context(hits, index))

@@ -62,7 +62,7 @@ _VECTOR = r"""CAST(list_transform(range(256), lambda i: len(list_filter(
 BUILD_HASHED_INDEX_SQL = "WITH " + CHUNKS_CTE + f"""
 SELECT path, origin, chunk_no, text, {_VECTOR.format(t="text")} AS embedding FROM chunks"""
 
-RETRIEVE_CHUNKS_SQL = "WITH " + CHUNKS_CTE + f""",
+HITS_CTE = CHUNKS_CTE + f""",
 idx AS (SELECT path, origin, chunk_no, CAST({_VECTOR.format(t="text")} AS DOUBLE[]) AS v
         FROM chunks),
 q AS (SELECT question_id, CAST({_VECTOR.format(t="text")} AS DOUBLE[]) AS v
@@ -78,5 +78,19 @@ ranked AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY score DESC, path, chunk_no) AS rk
   FROM scored
 )
+"""
+
+RETRIEVE_CHUNKS_SQL = "WITH " + HITS_CTE + """
 SELECT question_id, CAST(rk AS INTEGER) AS rank, path, origin, chunk_no, score
 FROM ranked WHERE rk <= 3"""
+
+KNOWLEDGE_CHUNK_REFERENCE_SQL = "WITH " + HITS_CTE + """,
+hits AS (
+  SELECT path, chunk_no, count(*) AS n_hits, count(*) FILTER (rk = 1) AS n_first, max(score) AS best_score
+  FROM ranked WHERE rk <= 3 GROUP BY path, chunk_no
+)
+SELECT c.path, c.chunk_no, length(c.text) AS n_chars, md5(c.text) AS text_md5,
+  CAST(list_filter(range(256), lambda b: i.v[b + 1] > 0) AS INTEGER[]) AS buckets,
+  CAST(list_filter(i.v, lambda n: n > 0) AS INTEGER[]) AS counts,
+  coalesce(n_hits, 0) AS n_hits, coalesce(n_first, 0) AS n_first, best_score
+FROM chunks c JOIN idx i USING (path, chunk_no) LEFT JOIN hits USING (path, chunk_no)"""

@@ -88,12 +88,17 @@ def build_gold_marts(spark: SparkSession, data_dir: str, lake_root: str | None =
     """Write the fact table and every mart derived from it; report each table's rows and place."""
     run = run or RunContext()
     root = lake_root or new_work_dir(spark, "marts")
+    return _status(spark, write_facts_and_marts(spark, data_dir, root, run), root)
+
+
+def write_facts_and_marts(spark: SparkSession, data_dir: str, root: str, run: RunContext | None = None
+                          ) -> dict[str, DataFrame]:
+    """Write the facts from one pass over the landed lines, then every mart from them; all are returned read back."""
     valid = normalize.valid_history_lines(tables.history_lines(spark, data_dir),
                                           tables.labels(spark, data_dir))
-    facts = sinks.write_table(facts_ops.conform_facts(valid, run.run_time),
+    facts = sinks.write_table(facts_ops.conform_facts(valid, (run or RunContext()).run_time),
                               os.path.join(root, "facts"), ("currency",))
-    written = {"facts": facts, **write_marts(facts, root)}
-    return _status(spark, written, root)
+    return {"facts": facts, **write_marts(facts, root)}
 
 
 def served_tables(spark: SparkSession, data_dir: str, run: RunContext | None = None
@@ -119,9 +124,8 @@ def export_served_tables(spark: SparkSession, data_dir: str, jdbc_url: str | Non
     The ranking and the dimension are not served. Returns one status row per table.
     """
     csv_root = csv_root or new_work_dir(spark, "export")
-    staged_root = os.path.join(csv_root, "_staged")
-    staged = {name: sinks.write_table(df, os.path.join(staged_root, name))
-              for name, df in served_tables(spark, data_dir).items()}
+    written = write_facts_and_marts(spark, data_dir, os.path.join(csv_root, "_staged"))
+    staged = {name: written[name] for name in SERVED}
     return sinks.export_with_csv_fallback(staged, jdbc_url, csv_root, properties, SERVED)
 
 

@@ -113,3 +113,18 @@ last_fact AS (
 SELECT s.currency, s.rate AS snapshot_rate, s.date AS snapshot_date, f.rate AS fact_rate,
   f.date AS fact_date, round((s.rate - f.rate) / f.rate * 100, 4) AS gap_pct
 FROM latest_usd s JOIN last_fact f ON f.currency = s.currency"""
+
+CROSS_BASE_CHECK_SQL = "WITH " + DIMENSION_CTE + """,
+compared AS (
+  SELECT e.base, c.day, e.currency, (e.rate - c.rate / b.rate) / (c.rate / b.rate) * 100 AS gap
+  FROM entries e
+  JOIN daily c ON c.currency = e.currency AND c.day = CAST(timezone('UTC', e.fetched_at) AS DATE)
+  JOIN daily b ON b.currency = e.base AND b.day = c.day
+  WHERE e.base <> 'USD'
+),
+ordered AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY base, day ORDER BY abs(gap) DESC, currency) AS rn FROM compared
+)
+SELECT base, day, count(*) AS n_quotes, count(*) FILTER (abs(gap) > 1) AS n_off,
+  max(currency) FILTER (rn = 1) AS worst_currency, max(gap) FILTER (rn = 1) AS worst_gap_pct
+FROM ordered GROUP BY base, day"""

@@ -95,3 +95,13 @@ VECTOR_INDEX = StructType([
     StructField("text", StringType()),
     StructField("embedding", ArrayType(FloatType())),
 ])
+
+KB_WORD_VECTORS = StructType([
+    StructField("token", StringType()),
+    StructField("vector", ArrayType(IntegerType())),
+])
+
+KB_SQL_FORMS = StructType([
+    StructField("form", StringType()),
+    StructField("replies", ArrayType(StringType())),
+])

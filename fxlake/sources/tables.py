@@ -16,6 +16,8 @@ DECLARED = {
     "fx_payloads": schemas.FX_PAYLOADS,
     "kb_docs": schemas.KB_DOCS,
     "kb_questions": schemas.KB_QUESTIONS,
+    "kb_word_vectors": schemas.KB_WORD_VECTORS,
+    "kb_sql_forms": schemas.KB_SQL_FORMS,
 }
 
 

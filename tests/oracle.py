@@ -23,6 +23,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
+    if v is pd.NaT:
+        return None
     if v is None:
         return None
     if isinstance(v, float):
