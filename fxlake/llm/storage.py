@@ -14,8 +14,8 @@ def stored(df: DataFrame, purpose: str, partition_by: str | None = None) -> Data
     Later steps start from the files, so a lost executor costs only the tasks it was running.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
+    writer = df.write.option("compression", "zstd")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
