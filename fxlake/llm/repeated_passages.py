@@ -24,7 +24,8 @@ from fxlake.llm.words import mix, powers
 WIDTH, GRAM = 200, 64
 _REACH = WIDTH - GRAM  # how far a string can begin before its anchor
 _PIECE = 1 << 20
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 4_000_000  # most that a part of a large group of equal anchors brings
+_SMALL_SHARD = 1_500_000  # small groups are sorted together up to this size, which sorts fastest
 
 
 def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
@@ -61,33 +62,43 @@ def anchors(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         yield at + first, grams[at].view(np.int64), mix(around).view(np.int64)
 
 
+def sorted_places(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (whole numbers from 0) in order, and where each was.
+
+    Where a key and its place fit one word together, a plain sort of these words does, in a fraction of an argsort's time.
+    """
+    bits = len(key).bit_length()
+    if not len(key) or int(key.max()).bit_length() + bits > 63:
+        order = np.argsort(key)
+        return key[order], order
+    both = np.sort(key << bits | np.arange(len(key)))
+    return both >> bits, both & (1 << bits) - 1
+
+
 def window_ranks(data: np.ndarray, n: int) -> np.ndarray:
     """A number for each of the first n positions: equal where the next WIDTH bytes are, ordered as they are.
 
     `data` must go on for WIDTH bytes beyond them.
     """
-    n_all = len(data) - 8
-    key = np.zeros(n_all, np.uint64)
-    for i in range(8):
-        key = key << np.uint64(8) | data[i : i + n_all]
-    order = np.argsort(key)
-    rank, slots, depth = np.zeros(n_all + 128, np.int64), np.arange(n_all), 8
-    key = key[order]
+    n_all, depth, reach = len(data) - 8, 5, 160
+    key = np.zeros(n_all, np.int64)
+    for i in range(depth):
+        key = key << 8 | data[i : i + n_all]
+    bits = n_all.bit_length()
+    rank, slots = np.zeros(n_all + reach, np.int64), np.arange(n_all)
+    key, places = sorted_places(key)
     while True:
         # Slots of the suffix array whose suffixes are in question, sorted by key; a rank is its group's first slot.
         begins = np.r_[True, key[1:] != key[:-1]]
-        rank[order[slots]] = slots[np.maximum.accumulate(np.where(begins, np.arange(len(slots)), 0))]
-        if depth == 128:
-            break
+        group = slots[np.maximum.accumulate(np.where(begins, np.arange(len(slots)), 0))]
+        rank[places] = group
         ties = ~(begins & np.r_[begins[1:], True])
-        slots = slots[ties]
-        if not len(slots):
+        if depth == reach or not ties.any():
             break
-        tied = order[slots]
-        key = rank[tied] << 32 | rank[tied + depth]
-        again = np.argsort(key)
-        order[slots], key, depth = tied[again], key[again], 2 * depth
-    return rank[:n] << 32 | rank[WIDTH - 128 : WIDTH - 128 + n]
+        slots, places = slots[ties], places[ties]
+        key, again = sorted_places(group[ties] << bits | rank[places + depth])
+        places, depth = places[again], 2 * depth
+    return rank[:n] << bits | rank[WIDTH - reach : WIDTH - reach + n]
 
 
 def repeated_spans(texts: list[bytes], places: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
@@ -103,8 +114,8 @@ def repeated_spans(texts: list[bytes], places: list[tuple[int, int]]) -> list[li
     starts = np.flatnonzero(inside)
     _, doc = np.unique([d for d, _ in places], return_inverse=True)
     origin = np.repeat((doc.astype(np.int64) << 40) + [at for _, at in places] - begins[:-1], sizes)[starts] + starts
-    order = np.argsort(ids[starts])
-    key, origin = ids[starts][order], origin[order]
+    key, order = sorted_places(ids[starts])
+    origin = origin[order]
     groups = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     repeated = np.minimum.reduceat(origin, groups) != np.maximum.reduceat(origin, groups)
     hit = np.sort(starts[order][np.repeat(repeated, np.diff(np.r_[groups, len(key)]))])
@@ -161,7 +172,7 @@ def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         group = list(group)
         held += group
         size += sum(len(r[5]) for r in group)
-        if size > SHARD_BYTES:
+        if size > _SMALL_SHARD:
             yield spans(held)
             held, size = [], 0
     if held:
