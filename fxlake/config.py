@@ -21,9 +21,6 @@ CORE_LABELS = (
 # Currencies the daily source quotes as USD per unit; their rates are inverted.
 INVERTED_CURRENCIES = ("EUR", "GBP", "AUD")
 
-# Bases polled for the latest-rate snapshot.
-SNAPSHOT_BASES = ("USD", "EUR")
-
 # Market regimes: ordered, inclusive date ranges; the first range containing a date wins.
 REGIMES = (
     ("pre_pandemic", dt.date(2015, 1, 1), dt.date(2020, 2, 29)),
@@ -51,12 +48,6 @@ HISTORY_SOURCE_TAG = "h10_daily_csv"
 SNAPSHOT_SOURCE_TAG = "latest_rates_api"
 BASE_CURRENCY = "USD"
 
-# Tables published to the serving database, in export order.
-SERVED_TABLES = (
-    "fact_rate", "recent_summary", "alerts", "correlation",
-    "regime_summary", "rolling_stats", "regime_correlation",
-)
-
 
 @dataclass(frozen=True)
 class RunContext:

@@ -82,11 +82,11 @@ def replay_versions(daily: DataFrame, pct: float = SCD2_THRESHOLD_PCT) -> DataFr
     calendar day, so a group is bounded by the length of the calendar, not by the
     number of polls.
     """
-    first_day = daily.agg(F.min("day")).scalar()
-    founders = daily.filter(F.col("day") == first_day).select("currency")
-    quotes = daily.join(founders, "currency", "left_semi")
-    per_currency = quotes.groupBy("currency").agg(
+    per_currency = daily.groupBy("currency").agg(
         F.array_sort(F.collect_list(F.struct("day", "rate", "base", "date"))).alias("q"))
+    # The same grouping serves both, so the quotes are read once.
+    started = F.col("q")[0]["day"]
+    per_currency = per_currency.filter(started == per_currency.agg(F.min(started)).scalar())
     fold = F.expr(f"""
       aggregate(
         q,
@@ -111,6 +111,16 @@ def replay_versions(daily: DataFrame, pct: float = SCD2_THRESHOLD_PCT) -> DataFr
         nxt.isNull().alias("is_current"))
 
 
+def states_by_day(versions: DataFrame) -> DataFrame:
+    """The dimension as it stood on each day (``as_of``) on which a version opened."""
+    days = versions.select(F.col("valid_from").alias("as_of")).distinct()  # at most one row per calendar day
+    still_open = F.col("valid_to") > F.col("as_of")
+    return (versions.join(F.broadcast(days), F.col("valid_from") <= F.col("as_of"))
+            .select("currency", "rate", "base", "date", "valid_from",
+                    F.when(still_open, F.lit(OPEN_VALID_TO)).otherwise(F.col("valid_to")).alias("valid_to"),
+                    still_open.alias("is_current"), "as_of"))
+
+
 def listing(dim: DataFrame) -> DataFrame:
     """Every version, rate to 4 places, ordered by currency then start date."""
     return (dim.select("currency", F.round("rate", 4).alias("rate"), "date", "valid_from",

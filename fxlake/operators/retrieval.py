@@ -189,15 +189,6 @@ def chunk_reference(index: DataFrame, hits: DataFrame) -> DataFrame:
                     F.coalesce("n_first", F.lit(0)).cast("long").alias("n_first"), "best_score"))
 
 
-def check_vector_lengths(index: DataFrame) -> DataFrame:
-    """Fail unless every embedding has the same length; return the index unchanged."""
-    row = index.agg(F.min(F.size("embedding")).alias("lo"),
-                    F.max(F.size("embedding")).alias("hi")).first()
-    if row is not None and row["lo"] != row["hi"]:
-        raise ValueError(f"embeddings differ in length: {row['lo']} to {row['hi']}")
-    return index
-
-
 def non_blank_questions(questions: DataFrame) -> DataFrame:
     return questions.filter(F.col("text").isNotNull() & ~F.col("text").rlike(r"(?U)^\s*$"))
 

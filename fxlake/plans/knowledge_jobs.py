@@ -35,9 +35,10 @@ def chunk_documents(spark: SparkSession, data_dir: str,
         retrieval.current_markdown_files(tables.kb_docs(spark, data_dir)), target)
 
 
-def build_hashed_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chunk with its hashed token-count vector."""
-    return retrieval.embed_hashed(chunk_documents(spark, data_dir))
+def build_hashed_index(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the index of every chunk with its hashed token-count vector, so that searches needn't embed again."""
+    return sinks.write_vector_index(retrieval.embed_hashed(chunk_documents(spark, data_dir)),
+                                    os.path.join(root or new_work_dir(spark, "hashed-index"), "index"))
 
 
 def embedded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def route_questions(spark: SparkSession, data_dir: str, holdout_mod: int = 5) ->
 
 def knowledge_chunk_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chunk with its digest, index entries and hits, to compare two builds of the knowledge base row by row."""
-    index = sinks.write_table(build_hashed_index(spark, data_dir), new_work_dir(spark, "hashed-index"))
+    index = build_hashed_index(spark, data_dir)
     return retrieval.chunk_reference(index, retrieval.cosine_top_k(embedded_questions(spark, data_dir), index))
 
 

@@ -184,8 +184,8 @@ def refresh_fx_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     raw_path = os.path.join(root, "raw_history")
     written["raw_history"] = sinks.write_table(require_rows(raw, "history load"), raw_path,
                                                ("year_month",))
-    for row in normalize.rejected_history_lines(lines, labels, start) \
-            .groupBy("reason").count().collect():
+    written["rejected_lines"] = sinks.replace_table(normalize.rejected_history_lines(lines, labels, start), "rejected_lines", root)
+    for row in written["rejected_lines"].groupBy("reason").count().collect():
         log.info("rejected %s lines: %s", row["count"], row["reason"])
 
     # Raw snapshot and the rate dimension.
@@ -193,6 +193,8 @@ def refresh_fx_lake(spark: SparkSession, data_dir: str, lake_root: str | None =
     snap = snapshots.stamp_snapshot_lineage(entries, run)
     written["raw_snapshot"] = sinks.write_table(require_rows(snap, "snapshot load"),
                                                 os.path.join(root, "raw_snapshot"), ("base",))
+    written["rejected_payloads"] = sinks.replace_table(
+        snapshots.quarantine_payloads(tables.payloads(spark, data_dir), labels), "rejected_payloads", root)
     latest = snapshots.latest_usd_quotes(entries)
     prev_dim = (sinks.stored_table(spark, os.path.join(previous_root, "dim_rate"), schemas.DIM_RATE)
                 if previous_root else None)

@@ -58,17 +58,6 @@ KB_QUESTIONS = StructType([
     StructField("route", StringType()),
 ])
 
-RAW_HISTORY = StructType([
-    StructField("date", StringType()),
-    StructField("currency", StringType()),
-    StructField("rate", DoubleType()),
-    StructField("base", StringType()),
-    StructField("year_month", StringType()),
-    StructField("_ingested_at", TimestampType()),
-    StructField("_run_id", StringType()),
-    StructField("_source", StringType()),
-])
-
 FACT_RATE = StructType([
     StructField("currency", StringType()),
     StructField("base", StringType()),
@@ -88,14 +77,6 @@ DIM_RATE = StructType([
     StructField("is_current", BooleanType()),
 ])
 
-VECTOR_INDEX = StructType([
-    StructField("path", StringType()),
-    StructField("origin", StringType()),
-    StructField("chunk_no", IntegerType()),
-    StructField("text", StringType()),
-    StructField("embedding", ArrayType(FloatType())),
-])
-
 KB_WORD_VECTORS = StructType([
     StructField("token", StringType()),
     StructField("vector", ArrayType(IntegerType())),

@@ -7,7 +7,6 @@ repeats the stage that wrote the lost files.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import os
 from collections.abc import Mapping, Sequence
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from fxlake.session import new_work_dir
+
 log = logging.getLogger("fxlake")
 
 EXPORT_STATUS = StructType([
@@ -39,6 +40,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as table ``name`` of the lake under ``root``, by default a new folder, and return it read back."""
+    return write_table(df, os.path.join(root or new_work_dir(df.sparkSession, name), name), partition_by)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False only if there is nothing at ``path``.
 
@@ -110,14 +116,8 @@ def export_with_csv_fallback(tables: Mapping[str, DataFrame], url: str | None, c
 
 def write_vector_index(index: DataFrame, path: str) -> DataFrame:
     """Store chunk text, origin and vector; fail unless all vectors have the same length."""
-    stored = write_table(index, path)
-    sizes = stored.agg(F.min(F.size("embedding")).alias("lo"),
+    sizes = (stored := write_table(index, path)).agg(F.min(F.size("embedding")).alias("lo"),
                        F.max(F.size("embedding")).alias("hi")).first()
     if sizes["lo"] != sizes["hi"]:
         raise ValueError(f"vector index has vectors of {sizes['lo']} to {sizes['hi']} entries")
     return stored
-
-
-def run_stamp(at: dt.datetime | None = None) -> str:
-    at = at or dt.datetime.now(dt.timezone.utc)
-    return at.strftime("%Y%m%dT%H%M%S")
