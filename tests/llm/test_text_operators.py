@@ -170,6 +170,12 @@ def test_licences(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in rows] == [(60, 1, "MIT")]
 
 
+def test_reserved_rights_are_a_licence_statement(spark):
+    texts = [prose(i, 30) + " all the rights of a reserved seat" * (i % 9 == 0) + "\nAll rights reserved." * (i % 3 == 0) for i in range(60)]
+    rows = licences.document_licences(spark, _written(spark, texts)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in rows) == [(i, 1, "proprietary") for i in range(0, 60, 3)]
+
+
 def _written(spark, texts):
     import tempfile
 
