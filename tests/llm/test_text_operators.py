@@ -40,6 +40,16 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_text.page_texts(pages.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='layout has-sidebar'><article><p>Text</article><div class=sidebar>Links</div></div>",
+    '<article class="post comments-open"><p>Text<div class="big share">Share</div></article>',
+    '<div class="header"><p>Site</p><main class="comments"><p>Text</p></main></div>',
+    '<div id=menu>Menu</div><div class="no-sidebar">Text</div>',
+    '<article><p>Text</p><div class="comments"><article>Nice!</article></div></article>'])
+def test_names_never_cost_the_article(html):
+    assert page_text.page_lines(html)[0] == ["Text"]
+
+
 def test_common_lines_is_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(200):
