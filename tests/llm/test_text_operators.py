@@ -40,6 +40,16 @@ def test_page_text_keeps_the_article_only(spark):
     assert page_text.page_texts(pages.limit(0)).isEmpty()
 
 
+def test_copies_side_by_side_keep_their_text(spark):
+    page = lambda text, seen: f"<p>Menu</p><p>{text}</p><p>Seen {seen}</p>"
+    texts = [prose(1, 20), *[prose(2, 20)] * 11, prose(3, 20)]
+    seen = [0, *(1 + i // 2 for i in range(11)), 9]  # exact copies and near ones
+    rows = [(i, f"http://a.b/{i:02}", page(text, seen[i])) for i, text in enumerate(texts)]
+    rows += [(20, "http://c.d/1773", page(texts[0], 1)), (21, "http://c.d/1773?utm_source=feed", page(texts[0], 1))]
+    got = {r.page_id: r.text for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"{text} Seen {seen[i]}" for i, text in enumerate(texts)}, 20: f"Menu {texts[0]} Seen 1", 21: f"Menu {texts[0]} Seen 1"}
+
+
 @pytest.mark.parametrize("html", [
     "<div class='layout has-sidebar'><article><p>Text</article><div class=sidebar>Links</div></div>",
     '<article class="post comments-open"><p>Text<div class="big share">Share</div></article>',
