@@ -47,7 +47,10 @@ def _slots(ids: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Languages in alphabetical order and the shared positions: bit i of each belongs to language i."""
+    """Languages in alphabetical order and the shared positions, a row for every 64 languages.
+
+    Bit i % 64 of each position in row i // 64 belongs to language i.
+    """
 
     languages: list[str]
     slots: np.ndarray
@@ -55,28 +58,29 @@ class LanguageFilters:
     @staticmethod
     def of(ngrams: dict[str, np.ndarray]) -> LanguageFilters:
         languages = sorted(ngrams)
-        if len(languages) > 64:
-            raise ValueError(f"{len(languages)} languages; a position has 64 bits")
-        kind = np.min_scalar_type((1 << len(languages)) - 1 if languages else 0)
-        slots = np.zeros(1 << _SLOT_BITS, kind)
+        kind = np.min_scalar_type((1 << min(len(languages), 64)) - 1)
+        slots = np.zeros((-(-len(languages) // 64), 1 << _SLOT_BITS), kind)
         for i, language in enumerate(languages):
             for at in _slots(ngrams[language].astype(np.uint64)):
-                slots[at] |= kind.type(1 << i)
+                slots[i // 64, at] |= kind.type(1 << i % 64)
         return LanguageFilters(languages, slots)
 
-    def languages_with(self, ids: np.ndarray) -> np.ndarray:
-        """For each n-gram a mask of the languages whose filter has it."""
+    def languages_with(self, ids: np.ndarray) -> list[np.ndarray]:
+        """For each n-gram a mask of the languages whose filter has it; one array for every 64 languages."""
         a, b, c = _slots(ids)
-        return self.slots[a] & self.slots[b] & self.slots[c]
+        return [row[a] & row[b] & row[c] for row in self.slots]
+
+    def _counts(self, masks: list[np.ndarray] | np.ndarray) -> np.ndarray:
+        """How many masks have each language's bit."""
+        return np.array([np.count_nonzero(masks[i // 64] & self.slots.dtype.type(1 << i % 64)) for i in range(len(self.languages))])
 
     def shares(self, text: str) -> np.ndarray | None:
         """The share of a text's n-grams that each language has, less false positives; None without letters."""
         total, counts = 0, np.zeros(len(self.languages))
         for at in range(0, len(text), _PIECE):
             ids = ngram_ids(text[at : at + _PIECE])
-            masks = self.languages_with(ids)
             total += len(ids)
-            counts += [np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(counts))]
+            counts += self._counts(self.languages_with(ids))
         if not total:
             return None
         by_chance = self._false_positives()
@@ -84,8 +88,8 @@ class LanguageFilters:
 
     def _false_positives(self) -> np.ndarray:
         if "_chance" not in self.__dict__:
-            fill = [np.count_nonzero(self.slots & self.slots.dtype.type(1 << i)) / len(self.slots) for i in range(len(self.languages))]
-            self.__dict__["_chance"] = np.minimum(np.array(fill) ** len(_PROBES), 0.99)
+            fill = self._counts(self.slots) / self.slots.shape[1]
+            self.__dict__["_chance"] = np.minimum(fill ** len(_PROBES), 0.99)
         return self.__dict__["_chance"]
 
 

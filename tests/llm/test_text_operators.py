@@ -82,6 +82,12 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify_languages(docs(spark, ODD), nothing).collect()} == {"und"}
 
 
+def test_any_number_of_languages():
+    texts = {f"l{i:03}": " ".join(chr(0x4E00 + 9 * i + k) * 2 for k in range(9)) for i in range(150)}  # own letters for each
+    filters = language.LanguageFilters.of({name: np.unique(language.ngram_ids(text)) for name, text in texts.items()})
+    assert [filters.languages[filters.shares(text).argmax()] for text in texts.values()] == list(texts)
+
+
 def test_repeated_lines(spark):
     texts = ["Common line one\nshort\nown line of zero", "\tcommon LINE one \nshort\nCommon line one\nlast line here", None, "last line here"]
     got = [(r.kept_text, r.n_lines, r.n_dropped) for r in repeated_lines.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()]
