@@ -117,19 +117,30 @@ def _paired_with_anchor(changes: DataFrame, anchor: str) -> DataFrame:
     # bounded by the date span, not by the number of series or lines.
     anchor_side = F.broadcast(
         changes.filter(F.col("currency") == anchor)
-        .select("date", scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("y"))
-        .filter("y is not null"))
+        .select("date", F.col("change_pct").alias("y_pct"), scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("y"))
+        .filter("y_pct is not null"))
     return (changes.filter(F.col("currency") != anchor)
-            .select("currency", "date", "regime",
+            .select("currency", "date", "regime", F.col("change_pct").alias("x_pct"),
                     scaled_long(F.col("change_pct"), CHANGE_PLACES).alias("x"))
-            .filter("x is not null").join(anchor_side, "date"))
+            .filter("x_pct is not null").join(anchor_side, "date"))
 
 
 def _correlation_aggs() -> list[Column]:
     # decimal(38,0): squares of changes in 1e-4 units can exceed a long for extreme moves
     x, y = F.col("x").cast("decimal(38,0)"), F.col("y").cast("decimal(38,0)")
     return [F.count(F.lit(1)).alias("n_days"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
-            F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy")]
+            F.sum(x * x).alias("sxx"), F.sum(y * y).alias("syy"), F.sum(x * y).alias("sxy"),
+            F.bool_or(F.col("x").isNull() | F.col("y").isNull()).alias("extreme"), _double_correlation().alias("in_doubles")]
+
+
+def _double_correlation() -> Column:
+    """Aggregate: correlation of x_pct and y_pct for changes too large for exact sums; NULL without variance."""
+    spread = F.stddev_pop("x_pct") * F.stddev_pop("y_pct")
+    return round_half_away(F.nullif(F.try_divide(F.covar_pop("x_pct", "y_pct"), spread), F.lit(float("nan"))), 4)
+
+
+def _exact_or_double() -> Column:
+    return F.when(F.col("extreme"), F.col("in_doubles")).otherwise(_correlation_value()).alias("correlation")
 
 
 def _correlation_value() -> Column:
@@ -142,17 +153,18 @@ def anchor_correlation(changes: DataFrame, anchor: str = ANCHOR_CURRENCY) -> Dat
     """Pearson correlation of each series' changes with the anchor's, over shared dates.
 
     Sums are exact integers of 1e-4 units, so a pegged series has an exact zero
-    variance and a NULL correlation rather than a division error.
+    variance and a NULL correlation rather than a division error. Pairs with a change too
+    large for such sums are correlated in doubles.
     """
     return (_paired_with_anchor(changes, anchor).groupBy("currency").agg(*_correlation_aggs())
-            .select("currency", _correlation_value(), "n_days"))
+            .select("currency", _exact_or_double(), "n_days"))
 
 
 def anchor_correlation_by_regime(changes: DataFrame, anchor: str = ANCHOR_CURRENCY) -> DataFrame:
     """:func:`anchor_correlation` per (currency, regime of the shared date)."""
     return (_paired_with_anchor(changes, anchor).groupBy("currency", "regime")
             .agg(*_correlation_aggs())
-            .select("currency", "regime", _correlation_value(), "n_days"))
+            .select("currency", "regime", _exact_or_double(), "n_days"))
 
 
 def regime_summary(changes: DataFrame) -> DataFrame:
@@ -366,6 +378,18 @@ def _block_pair_stats(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _pairs_of_extreme_series(changes: DataFrame, extreme: DataFrame) -> DataFrame:
+    """Correlations, in doubles, of each series in ``extreme`` with every other one."""
+    known = changes.filter("change_pct is not null")
+    own = known.join(extreme, "currency").select("date", F.col("currency").alias("own"), F.col("change_pct").alias("x_pct"))
+    others = (known.join(extreme.withColumn("also", F.lit(True)), "currency", "left")
+              .select("date", F.col("currency").alias("other"), F.col("change_pct").alias("y_pct"), "also"))
+    # Two extreme series meet twice; one of the two pairs is enough.
+    return (own.join(others, "date").filter("own < other or own > other and also is null")
+            .groupBy(F.least("own", "other").alias("currency_a"), F.greatest("own", "other").alias("currency_b"))
+            .agg(_double_correlation().alias("correlation"), F.count(F.lit(1)).alias("n_days")))
+
+
 def correlation_matrix(changes: DataFrame, series_per_block: int = 256,
                        n_series: int | None = None) -> DataFrame:
     """Pearson correlation of every unordered pair of series over their shared dates.
@@ -374,8 +398,14 @@ def correlation_matrix(changes: DataFrame, series_per_block: int = 256,
     date), the changes are cut into (calendar year x series block pair) groups of
     bounded size; each group computes pairwise sums with one matrix product and
     emits one row per pair. The sums are added up per pair, and the correlation is
-    formed from them exactly as for :func:`anchor_correlation`.
+    formed from them exactly as for :func:`anchor_correlation`. Only series with a change
+    too large for exact sums are joined with the others by date.
     """
+    extreme = (changes.filter(F.col("change_pct").isNotNull() & scaled_long(F.col("change_pct"), CHANGE_PLACES).isNull())
+               .select("currency").distinct())
+    if not extreme.isEmpty():
+        usual = correlation_matrix(changes.join(extreme, "currency", "left_anti"), series_per_block, n_series)
+        return usual.unionByName(_pairs_of_extreme_series(changes, extreme))
     if n_series is None:
         n_series = changes.select("currency").distinct().count()
     n_blocks = max(1, -(-n_series // series_per_block))

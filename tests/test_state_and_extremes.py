@@ -51,7 +51,9 @@ def test_very_large_rates_stop_nothing(spark):
     changes = series.daily_change(facts)
     assert series.recent_summary(changes).count() == 2
     assert len(series.rolling_stats(changes).collect()) == 6
-    assert series.correlation_matrix(changes).first().n_days == 2
+    assert [tuple(r) for r in series.correlation_matrix(changes).collect()] == [("BRL", "EUR", 1.0, 3)]
+    for found in (series.anchor_correlation(changes, "BRL"), series.anchor_correlation_by_regime(changes, "BRL")):
+        assert [(r.currency, r.correlation, r.n_days) for r in found.collect()] == [("EUR", 1.0, 3)]
 
 
 def test_empty_retrieval_input_leaves_later_calls_alone(spark):
