@@ -25,7 +25,7 @@ WIDTH, GRAM = 200, 64
 _REACH = WIDTH - GRAM  # how far a string can begin before its anchor
 _PIECE = 1 << 20
 SHARD_BYTES = 4_000_000  # most that a part of a large group of equal anchors brings
-_SMALL_SHARD = 1_500_000  # small groups are sorted together up to this size, which sorts fastest
+_SMALL_SHARD = 200_000  # small groups are sorted together up to this size, which stays in a core's cache
 
 
 def _sliding(values: np.ndarray, width: int, pick: Callable) -> np.ndarray:
@@ -145,8 +145,8 @@ def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["wanted"]):
-            data = _bytes(text)
-            for anchor in wanted:
+            data = b"" if wanted is None else _bytes(text)
+            for anchor in () if wanted is None else wanted:
                 start = max(0, anchor["at"] - _REACH)
                 rows.append((anchor["gram"], anchor["around"], anchor["parts"], doc_id, start, data[start : anchor["at"] + WIDTH]))
             if len(rows) > 20_000:
@@ -220,7 +220,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     part = F.pmod(F.col("around"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda x: F.least(part, x) * F.col("parts") + F.greatest(part, x))
-    found = (docs.join(wanted, "doc_id")
+    # A left join like the last one, so that both read the same exchange of texts.
+    found = (docs.join(wanted.hint("merge"), "doc_id", "left")
              .mapInPandas(_surroundings, "gram long, around long, parts int, doc_id long, start long, bytes binary")
              .withColumn("pair", F.explode(pairs)).repartition("gram", "pair").sortWithinPartitions("gram", "pair", "around")
              .mapInPandas(_shards, "gram long, around long, spans array<struct<first: int, last: int>>"))
@@ -231,7 +232,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
               .join(found.select("gram", "around", F.explode("spans").alias("s")), ["gram", "around"])
               .select("doc_id", (low + F.col("s.first")).alias("start"), (low + F.col("s.last")).alias("end")))
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").mapInPandas(
+    return docs.join(spans.hint("merge"), "doc_id", "left").mapInPandas(
         _without_spans, "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
 
 
