@@ -177,7 +177,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     leaders = full.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     blocks = _candidate_blocks(leaders.select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
-    links = (blocks.join(docs, "doc_id").repartition("lead", "pair").sortWithinPartitions("lead", "pair", "doc_id")
+    # A merge join at every size: small collections need no other plan than large ones, whose candidates can't be broadcast.
+    links = (blocks.hint("merge").join(docs, "doc_id").repartition("lead", "pair").sortWithinPartitions("lead", "pair", "doc_id")
              .mapInPandas(_links(shingle_words, percent), "a long, b long"))
     components = connected_components(links)
     grouped = (classes.join(components, classes["class_id"] == components["doc_id"], "left")
