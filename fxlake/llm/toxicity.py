@@ -108,18 +108,18 @@ def _calibrated(counts: dict, totals: dict) -> tuple[float, ...]:
     return tuple(float(a / max(a + b, 1e-9)) for a, b, n in groups for _ in range(int(n)))
 
 
-def learn_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Train from rows with doc_id, text and toxic (boolean); rows in which any is null are left out.
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train from documents (doc_id, text) and labels (doc_id, toxic as boolean). Null texts count as empty; null ids and labels are left out.
 
     Uses up to FIT_DOCUMENTS documents of each label, chosen by a hash of doc_id. If either label has too few to tell them apart,
     every text gets the toxic label's share.
     """
-    rows = labelled.select("doc_id", "text", "toxic").dropna()
+    labelled = docs.select("doc_id").join(labels.select("doc_id", "toxic").dropna(), "doc_id").distinct()
     ranked = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (rows.select("doc_id", "toxic").distinct().withColumn("place", F.row_number().over(ranked))
-              .filter(F.col("place") <= FIT_DOCUMENTS).drop("place"))
-    sample = stored(rows.join(chosen, ["doc_id", "toxic"], "left_semi"), "toxic-sample")
-    totals = dict(rows.groupBy("toxic").count().collect())
+    chosen = labelled.withColumn("place", F.row_number().over(ranked)).filter(F.col("place") <= FIT_DOCUMENTS).drop("place")
+    # At most 2 * FIT_DOCUMENTS ids, so that no text has to move.
+    sample = stored(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id"), "toxic-sample")
+    totals = dict(labelled.groupBy("toxic").count().collect())
     starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(_PIECE))
     pieces = (sample.filter("not toxic").select("doc_id", F.explode(F.transform(starts, lambda i: F.substr("text", i, F.lit(_PIECE)))).alias("piece"))
               .orderBy(F.xxhash64("doc_id", "piece")).limit(FIT_PIECES))
@@ -140,6 +140,6 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = learn_toxicity(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    model = learn_toxicity(docs.filter(~held_out), labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), score_toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -24,7 +24,8 @@ def rows(n, seed):
 def test_finds_held_out_documents(spark):
     copies = [(i, "unusual sentence that many copies share " * 3, True, 1, 1) for i in range(40)]  # no evidence but for themselves
     unlabelled = [(-1, None, True, 1, 1), (-2, "x", None, 1, 1), (None, "x", False, 1, 1)]
-    model = toxicity.learn_toxicity(spark.createDataFrame(rows(300, 1) + copies + unlabelled, SCHEMA))
+    table = spark.createDataFrame(rows(300, 1) + copies + unlabelled, SCHEMA)
+    model = toxicity.learn_toxicity(table.drop("toxic"), table.select("doc_id", "toxic", "text"))
     assert all(a <= b for a, b in zip(model.scores, model.scores[1:])) and b"unusual" not in model.toxic[: toxicity._TOXIC_BYTES // 64]
     new = rows(80, 2)
     long = "kaban loder " * 200_000
@@ -37,6 +38,6 @@ def test_finds_held_out_documents(spark):
 def test_without_labels_of_both_kinds(spark):
     table = spark.createDataFrame(rows(8, 3), SCHEMA)
     for labelled in (table.limit(0), table.filter("toxic"), table.filter("not toxic")):
-        model = toxicity.learn_toxicity(labelled)
+        model = toxicity.learn_toxicity(labelled, labelled)
         scores = {r.score for r in table.select(toxicity.score_toxicity(F.col("text"), model).alias("score")).collect()}
         assert len(scores) == 1 and 0 <= scores.pop() <= 1
