@@ -21,7 +21,7 @@ from fxlake.config import BACKFILL_START, QUERY_ROW_CAP, SCD2_THRESHOLD_PCT, Run
 from fxlake.operators import dimension, facts as facts_ops, normalize, series, snapshots
 from fxlake.operators.quality import require_rows
 from fxlake.session import new_work_dir
-from fxlake.sources import sinks, tables
+from fxlake.sources import sinks, tables, versions
 
 log = logging.getLogger("fxlake")
 
@@ -116,6 +116,23 @@ def served_tables(spark: SparkSession, data_dir: str, run: RunContext | None = N
     return out
 
 
+def served_version(lines: DataFrame, labels: DataFrame, run: RunContext | None = None) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The served tables over the given lines, with their partition columns, for :func:`versions.publish`.
+
+    The facts are written to the shared folder once, and the marts derived from there. Stops if there is no fact.
+    """
+    facts = facts_ops.conform_facts(normalize.valid_history_lines(lines, labels), (run or RunContext()).run_time)
+    facts = require_rows(sinks.replace_table(facts, "facts"), "fact table")
+    plans = {"facts": (facts, ("currency",)), **derive_marts(facts)}
+    return {name: plans[name] for name in SERVED}
+
+
+def publish_served_tables(spark: SparkSession, data_dir: str, root: str, run: RunContext | None = None) -> int:
+    """Publish the facts and six marts under ``root`` as one version and return its number."""
+    lines, labels = tables.history_lines(spark, data_dir), tables.labels(spark, data_dir)
+    return versions.publish(spark, root, served_version(lines, labels, run))
+
+
 def export_served_tables(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
                          csv_root: str | None = None, properties: dict | None = None
                          ) -> DataFrame:

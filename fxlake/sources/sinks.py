@@ -1,8 +1,7 @@
 """Writers: lake tables, relational export with a CSV fallback, and the vector index.
 
-A run writes every table to its own location under a run folder and reads it back
-from there, so no job overwrites a table it is reading, and a lost executor only
-repeats the stage that wrote the lost files.
+A table is written beside the one it replaces and takes its place when it is complete. A job may therefore read the table it
+replaces, and one that fails leaves the old rows as they were.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from fxlake.session import new_work_dir
+from fxlake.sources import folders
 
 log = logging.getLogger("fxlake")
 
@@ -27,17 +27,38 @@ EXPORT_STATUS = StructType([
 ])
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (optionally partitioned) and return it read back."""
+def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     # Rows of a partition are brought together first, so that the number of files follows the data and not the
     # number of tasks; large partitions are split.
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` as Parquet (optionally partitioned) and return it read back.
+
+    A failure at any point leaves the old table readable.
+    """
+    spark, new = df.sparkSession, folders.unfinished(path)
+    folders.restore(spark, path)
+    _write_files(df, new, partition_by)
+    folders.switch(spark, new, path)
     # Read back with the written schema: partition values would otherwise be re-inferred.
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace those partitions of the table at ``path`` that ``df`` has rows for, one after the other; all others stay untouched.
+
+    A failure leaves each partition either old or new, so a run that can be repeated gets the table right.
+    """
+    spark, new = df.sparkSession, folders.unfinished(path)
+    _write_files(df, new, (column,))
+    folders.create(spark, path)
+    for name in folders.names(spark, new):
+        if "=" in name:
+            folders.restore(spark, os.path.join(path, name))
+            folders.switch(spark, os.path.join(new, name), os.path.join(path, name))
 
 
 def replace_table(df: DataFrame, name: str, root: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -62,6 +83,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table that an earlier run left at ``path``; an error if it is missing."""
+    folders.restore(spark, path)
     if not table_exists(spark, path):
         raise FileNotFoundError(f"no table of an earlier run at {path}")
     return spark.read.schema(schema).parquet(path)
