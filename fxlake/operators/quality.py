@@ -6,7 +6,7 @@ so a run can store or assert on them. Only :func:`require_rows` runs an action.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.functions.dates import utc_date
@@ -112,3 +112,26 @@ def late_lines_report(valid: DataFrame, late_after_days: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("lag") > late_after_days).alias("n_late"),
         F.max("lag").cast("int").alias("max_lag_days")))
+
+
+def load_log(lines: DataFrame) -> DataFrame:
+    """One row per landing day, from classified lines, as daily insert-only loads would have counted them.
+
+    A fact is added on the first day that brings a valid line for its currency and date; of that day's lines the
+    earliest wins, then the highest rate. Later days with another rate are revisions, counted once a day and key.
+    """
+    landed, valid = lines.withColumn("landing_day", utc_date(F.col("landed_at"))), F.col("reason").isNull()
+    days = landed.groupBy("landing_day").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(valid).alias("n_valid"),
+        F.min(F.when(valid, F.col("obs_day"))).alias("first_date"), F.max(F.when(valid, F.col("obs_day"))).alias("last_date"))
+    # One row for each key and day: copies of a line and hot series are summed up before anything else.
+    by_day = landed.filter(valid).groupBy("currency", "obs_day", "landing_day").agg(
+        F.min("rate").alias("lowest"), F.max("rate").alias("highest"), F.min_by("rate", F.struct("landed_at", -F.col("rate"))).alias("won"))
+    key = Window.partitionBy("currency", "obs_day").orderBy("landing_day")
+    stored = F.first("won").over(key)
+    counted = (by_day.select("landing_day", (F.row_number().over(key) == 1).alias("inserted"),
+                             ((F.col("lowest") != stored) | (F.col("highest") != stored)).alias("differs"))
+               .groupBy("landing_day").agg(F.count_if("inserted").alias("n_inserted"), F.count_if(F.col("differs") & ~F.col("inserted")).alias("n_ignored_revisions")))
+    n = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return days.join(counted, "landing_day", "left").select(
+        "landing_day", "n_lines", "n_valid", n("n_inserted"), n("n_ignored_revisions"), "first_date", "last_date")

@@ -29,9 +29,19 @@ def _is_json_number(value: Column) -> Column:
         | kind.startswith("DECIMAL")
 
 
+def _parsed(body: Column, kind: str) -> Column:
+    """A body that is one JSON value, and nothing else, read as ``kind``; NULL otherwise.
+
+    Spark's parser stops after the first value. As the only entry of an array, a body with anything behind it is an error.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), f"array<{kind}>", strict)
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def _rates(body: Column) -> Column:
-    """The entries of a body's ``rates``, the last of each repeated key; NULL if the body isn't one JSON object."""
-    rates = F.from_json(F.when(body.rlike(r"\}\s*$"), body), RATES_BODY).getField("rates")
+    """The entries of a body's ``rates``, the last of each repeated key; NULL if the body isn't a JSON object with such an object."""
+    rates = _parsed(body, RATES_BODY).getField("rates")
     keys = F.map_keys(rates)
     last = F.filter(F.map_entries(rates), lambda e, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), e["key"]))
     return F.when(F.size(F.array_distinct(keys)) < F.size(keys), last).otherwise(F.map_entries(rates))
@@ -79,10 +89,10 @@ def quarantine_payloads(payloads: DataFrame, labels: DataFrame) -> DataFrame:
     """
     body, targets = F.col("body"), labels.agg(F.collect_set("currency").alias("targets"))
     usable = F.exists("rates", lambda e: _is_usable(e, F.col("base")) & F.array_contains("targets", e["key"]))
-    is_object = body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$") & F.get_json_object(body, "$").isNotNull()
+    is_json = _parsed(body, "string").isNotNull() | body.rlike(r"^\s*null\s*$")
     reason = (F.when(F.col("http_status") != 200, F.lit(REASON_HTTP))
               .when(body.isNull() | body.rlike(r"(?U)^\s*$"), F.lit(REASON_EMPTY))
-              .when(F.col("rates").isNull() & ~is_object, F.lit(REASON_INVALID))
+              .when(F.col("rates").isNull() & ~is_json, F.lit(REASON_INVALID))
               .when(F.col("rates").isNull(), F.lit(REASON_NO_RATES))
               .when(~usable, F.lit(REASON_NO_TARGETS)))
     return (payloads.withColumn("rates", _rates(body)).crossJoin(F.broadcast(targets))  # one row

@@ -70,14 +70,36 @@ def load_history_files(spark: SparkSession, folder: str, labels: DataFrame, run:
     """Load a folder of headed daily-rate CSV files into a raw history table, partitioned by month.
 
     Keeps and converts lines as :func:`load_history_backfill` does. Stops before writing if no line survives. Logs
-    the labels without a mapping and the expected labels that no file has.
+    the labels without a mapping, the expected labels that no file has, and files that lack a needed column.
     """
     lines = tables.history_files(spark, folder)
+    for row in tables.history_layouts(spark, folder).filter("size(missing_columns) > 0").toLocalIterator():
+        log.warning("%s has no column %s and is left out", row["landing_file"], ", ".join(row["missing_columns"]))
     loaded = _replace_raw_history(normalize.load_history_rows(lines, labels, _run(run), start=start), root)
     _log_coverage(lines, labels)
     return loaded
 
 
+def load_mixed_layouts(spark: SparkSession, folder: str, labels: DataFrame, run: RunContext | None = None,
+                       start: dt.date = BACKFILL_START, root: str | None = None) -> DataFrame:
+    """Load a folder of daily-rate CSV files as :func:`load_history_files` does, and report every file.
+
+    One row per file: its name, the needed columns its first line lacks, and how many rows it added. A file that lacks one is set
+    aside whole, without stopping the others.
+    """
+    load_history_files(spark, folder, labels, run, start, root)
+    loaded = (normalize.valid_history_lines(tables.history_files(spark, folder), labels, start)
+              .groupBy("landing_file").agg(F.count(F.lit(1)).alias("n_loaded")))
+    return tables.history_layouts(spark, folder).join(loaded, "landing_file", "left").select(
+        F.substring_index("landing_file", "/", -1).alias("file_name"), "missing_columns", F.coalesce("n_loaded", F.lit(0)).alias("n_loaded"))
+
+
+def daily_load_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write what each landing day brought: lines, kept lines, facts added, revisions ignored, and the dates covered."""
+    lines, labels = tables.history_lines(spark, data_dir), tables.labels(spark, data_dir)
+    return sinks.replace_table(quality.load_log(normalize.classify_history_lines(lines, labels)), "load_log", root)
+
+
 def load_history_incremental(spark: SparkSession, data_dir: str, run: RunContext | None = None,
                              n_dates: int = INCREMENTAL_DATES, root: str | None = None) -> DataFrame:
     """Load the latest ``n_dates`` distinct dates into the raw history table and log their range."""

@@ -37,19 +37,38 @@ def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fx_history_rows")
 
 
+HISTORY_FIELDS = dict(zip([field.name for field in schemas.HISTORY_CSV], ("obs_date", "country", "rate_text")))
+
+
+def _csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of a folder of CSV files with all their fields, and the first record of their file as its header."""
+    # No header has more fields than the most commas, plus one, of the text lines that name a wanted column.
+    named = spark.read.text(folder).filter(F.col("value").rlike("|".join(HISTORY_FIELDS)))
+    width = named.agg(F.max(F.size(F.split("value", ",")))).first()[0] or len(HISTORY_FIELDS)
+    fields = [f"f{i}" for i in range(width)]
+    records = (spark.read.option("multiLine", True).option("escape", '"').csv(folder, schema=", ".join(f"{f} string" for f in fields))
+               .select(F.array(*fields).alias("fields"), F.col("_metadata.file_path").alias("landing_file")))
+    first = (records.withColumn("place", F.monotonically_increasing_id())  # a file of quoted line breaks is read by one task, in order
+             .groupBy("landing_file").agg(F.min_by("fields", "place").alias("header")))
+    return records.join(first, "landing_file")
+
+
+def history_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder of daily-rate CSV files, with the needed columns that its first line doesn't name, in alphabetical order."""
+    missing = F.array_except(F.array(*map(F.lit, sorted(HISTORY_FIELDS))), "header")
+    return _csv_records(spark, folder).select("landing_file", missing.alias("missing_columns")).distinct()
+
+
 def history_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a folder of daily-rate CSV files: landing_file, obs_date, country and rate_text.
 
-    Fields are found by each file's own header line, as deliveries order their columns differently.
+    Fields are found by each file's own header line, as deliveries order their columns differently and some have more. Files whose
+    first line lacks a needed column give no lines; :func:`history_layouts` names them.
     """
-    names = [field.name for field in schemas.HISTORY_CSV]
-    lines = (spark.read.option("multiLine", True).option("escape", '"').csv(folder, schema="a string, b string, c string")
-             .select(F.array("a", "b", "c").alias("fields"), F.col("_metadata.file_path").alias("landing_file")))
-    is_header = F.size(F.array_except(F.array(*map(F.lit, names)), "fields")) == 0
-    headers = lines.filter(is_header).groupBy("landing_file").agg(F.first("fields").alias("header"))
+    records = _csv_records(spark, folder).filter(~F.col("fields").eqNullSafe(F.col("header")))
+    complete = F.size(F.array_except(F.array(*map(F.lit, HISTORY_FIELDS)), "header")) == 0
     field = lambda name: F.get("fields", F.array_position("header", F.lit(name)).cast("int") - 1)
-    return (lines.filter(~is_header).join(headers, "landing_file")
-            .select("landing_file", *[field(name).alias(to) for name, to in zip(names, ("obs_date", "country", "rate_text"))]))
+    return records.filter(complete).select("landing_file", *[field(name).alias(to) for name, to in HISTORY_FIELDS.items()])
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:

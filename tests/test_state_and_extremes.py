@@ -71,11 +71,16 @@ def test_query_may_end_in_a_comment(spark):
 def test_csv_files_with_different_column_orders(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name, text in {"a.csv": 'Date,Country,Exchange rate\n2024-01-02,Brazil,5.1\n2024-01-03,"Bra,zil",5.2\n',
-                       "b.csv": "Country,Exchange rate,Date\nBrazil, 5.3 ,2024-01-04\n"}.items():
+                       "b.csv": "Country,Exchange rate,Date\nBrazil, 5.3 ,2024-01-04\n",
+                       "c.csv": 'Id,Note,Date,Source,Country,"Exchange rate"\n1,"a, b\nc",2024-01-05,x,Brazil,5.4,more\n2,,2024-01-06\n',
+                       "d.csv": "Date,Country\n2024-01-07,Brazil\n", "e.csv": "2024-01-08,Brazil,5.5\n"}.items():
         with open(os.path.join(folder, name), "w") as file:
             file.write(text)
     got = {(r.obs_date, r.country, r.rate_text) for r in tables.history_files(spark, folder).collect()}
-    assert got == {("2024-01-02", "Brazil", "5.1"), ("2024-01-03", "Bra,zil", "5.2"), ("2024-01-04", "Brazil", " 5.3 ")}
+    assert got == {("2024-01-02", "Brazil", "5.1"), ("2024-01-03", "Bra,zil", "5.2"), ("2024-01-04", "Brazil", " 5.3 "),
+                   ("2024-01-05", "Brazil", "5.4"), ("2024-01-06", None, None)}
+    missing = {r.landing_file[-5:]: r.missing_columns for r in tables.history_layouts(spark, folder).collect()}
+    assert missing == {"a.csv": [], "b.csv": [], "c.csv": [], "d.csv": ["Exchange rate"], "e.csv": ["Country", "Date", "Exchange rate"]}
 
 
 def test_mart_listing_has_each_mart_in_order(spark, data_root):
