@@ -73,16 +73,17 @@ def _scan(items: tuple[tuple[str, str], ...], window: int):
         automaton = _automaton(items, window)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for doc_id, digest, text in zip(batch["doc_id"], batch["digest"], batch["text"]):
                 n, at, ids = hits(text, automaton)
                 where = word_spans(text)[at] if len(at) else ()
-                rows.append((doc_id, n, sorted(ids), [(int(w), int(a), int(b)) for w, (a, b) in zip(at, where)]))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "items", "hits"])
+                rows.append((doc_id, digest, n, sorted(ids), [(int(w), int(a), int(b)) for w, (a, b) in zip(at, where)]))
+            yield pd.DataFrame(rows, columns=["doc_id", "digest", "n_words", "items", "hits"])
 
     return run
 
 
-_RESULT = "doc_id long, n_words long, items array<string>, hits array<struct<word: long, start: long, end: long>>"
+# Ids travel as text: pandas would turn whole numbers beside a null into doubles.
+_RESULT = "doc_id string, digest string, n_words long, items array<string>, hits array<struct<word: long, start: long, end: long>>"
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -90,22 +91,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 
     Returns a row a document: doc_id, n_words, items (ids of the items that occur, sorted as strings) and hits (each
     word inside an occurrence: its number and its start and end in the original text). An item shorter
-    than the window counts if all of it occurs. Null texts and items without id have no words. A benchmark
-    of several blocks takes one scan for each block, and rows that share a doc_id are then united.
+    than the window counts if all of it occurs. Null texts and items without id have no words. Rows that repeat a
+    doc_id, or have none, each get their own result. A benchmark of several blocks takes one scan for each block.
     """
     items = benchmark.filter("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # With several blocks, the results of a row meet by its id and the digest of its text.
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256) if blocks > 1 else F.lit("")
+    docs = docs.select(F.col("doc_id").cast("string").alias("doc_id"), digest.alias("digest"), "text")
     found = None
     for block in range(blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()  # about BLOCK_BYTES
         part = docs.mapInPandas(_scan(tuple(sorted((r[0], r[1]) for r in own)), window), _RESULT)
         found = part if found is None else found.unionByName(part)
-    if blocks == 1:
-        return found
-    united = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_list(column)))).alias(column)
-    return found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), united("items"), united("hits"))
+    if blocks > 1:
+        united = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_set(column)))).alias(column)
+        found = (found.groupBy("doc_id", "digest").agg(F.max("n_words").alias("n_words"), united("items"), united("hits"), F.count(F.lit(1)).alias("n_rows"))
+                 .withColumn("n_rows", (F.col("n_rows") / blocks).cast("long")).select("*", F.explode(F.sequence(F.lit(1).cast("long"), "n_rows")).alias("copy")))
+    return found.select(F.col("doc_id").cast("long").alias("doc_id"), "n_words", "items", "hits")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -187,6 +187,9 @@ def test_benchmark_hits(spark, monkeypatch, block_bytes):
     rows = contamination.benchmark_hits(docs(spark, texts), benchmark).orderBy("doc_id").collect()
     assert [(len(r.hits), r.items) for r in rows[:3]] == [(14, ["10", "7"]), (0, []), (2, ["9"])]
     assert texts[2][rows[2].hits[0].start : rows[2].hits[1].end] == "TWO, words" and all(not r.hits for r in rows[3:])
+    repeated = spark.createDataFrame([(2**60 + 1, "two words"), (2**60 + 1, "two words"), (2**60 + 1, "x"), (None, "two words"), (None, "y")], "doc_id long, text string")
+    got = sorted((r.doc_id or 0, len(r.hits)) for r in contamination.benchmark_hits(repeated, benchmark).collect())
+    assert got == [(0, 0), (0, 2), (2**60 + 1, 0), (2**60 + 1, 2), (2**60 + 1, 2)]
 
 
 def test_licences(spark):
@@ -219,6 +222,7 @@ def test_pipeline_keeps_clean_documents(spark):
     texts = [*clean, clean[0], near, f"{prose(50, 9)} {item} {prose(51, 9)}", None, "1 2 3"]
     folder = _written(spark, texts)
     rows = (docs(spark, texts).select("doc_id", "text", F.lit("xx").alias("lang"), F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars")))
-    rows.write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+    nameless = rows.filter("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long"))
+    rows.unionByName(nameless).write.mode("overwrite").parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     assert sorted(r.doc_id for r in corpus_pipeline.run(spark, folder).collect()) == list(range(12))
