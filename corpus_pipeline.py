@@ -1,7 +1,12 @@
-"""From raw documents to training tokens: five stages, each working on all that the one before it kept."""
+"""From raw documents to training tokens: five stages, each working on all that the one before it kept.
+
+Stages tell documents apart by doc_id, which must be unique. Documents without one can't be followed and leave in the first stage;
+`run` logs their number.
+"""
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +19,8 @@ from fxlake.llm.repeated_lines import drop_repeated_lines
 from fxlake.llm.tokens import encode_texts, read_ranks
 from fxlake.llm.storage import stored
 
+log = logging.getLogger("fxlake")
+
 #: A text counts as being in a language if this share of its letter n-grams is typical of it.
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -62,6 +69,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of `sf_dir`, each written to the shared folder before the next."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    nameless = docs.filter("doc_id is null").count()
+    if nameless:
+        log.warning("%s documents have no doc_id and are left out", nameless)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), f"stage-{name}")
     return docs

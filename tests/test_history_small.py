@@ -1,11 +1,12 @@
 """Small daily-rate files with known answers: cleaning, facts, changes and every mart."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from fxlake.config import RunContext
+from fxlake.config import CORE_CURRENCIES, RunContext
 from fxlake.operators import facts as facts_ops
 from fxlake.operators import normalize, quality, series
 from fxlake.plans import history_jobs
@@ -25,11 +26,9 @@ LINES = [
 
 
 @pytest.fixture(scope="module")
-def inputs(spark):
-    from fxlake.config import CORE_CURRENCIES, CORE_LABELS, INVERTED_CURRENCIES
-    labels = spark.createDataFrame(
-        [(lab, cur, cur in INVERTED_CURRENCIES) for lab, cur in zip(CORE_LABELS, CORE_CURRENCIES)],
-        "label string, currency string, inverted boolean")
+def inputs(spark, data_root):
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "fx_labels.parquet"))
+    labels = labels.filter(F.col("currency").isin(*CORE_CURRENCIES))
     lines = spark.createDataFrame(
         [("f1.csv", i + 2, LANDED, d, c, r) for i, (d, c, r) in enumerate(LINES)],
         "landing_file string, line_no bigint, landed_at timestamp, obs_date string, "
