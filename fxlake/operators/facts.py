@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.config import BASE_CURRENCY, REGIMES
@@ -89,3 +89,23 @@ def upsert_facts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     stored = stored.select(*FACT_COLUMNS)
     kept = stored.join(batch.select(*FACT_KEY), list(FACT_KEY), "left_anti")
     return kept.unionByName(batch).select(*FACT_COLUMNS)
+
+
+def fact_versions(valid: DataFrame) -> DataFrame:
+    """Every rate a (currency, date) has had, with the period in which it was the known one.
+
+    A rate is known from the landing of its line until a later landing brings another one; of lines that landed at the same
+    instant the highest rate counts. ``known_to`` is exclusive, and NULL for the rate known now. Repeated lines open no version.
+    """
+    landings = (valid.groupBy("currency", F.col("obs_day").alias("date"), F.col("landed_at").alias("known_from"))
+                .agg(F.max("rate").alias("rate")))
+    key = Window.partitionBy("currency", "date").orderBy("known_from")
+    changed = landings.withColumn("before", F.lag("rate").over(key)).filter(~F.col("before").eqNullSafe(F.col("rate")))
+    return changed.select("currency", "date", F.row_number().over(key).alias("version"), "rate", "known_from",
+                          F.lead("known_from").over(key).alias("known_to"))
+
+
+def known_at(versions: DataFrame, moment: dt.datetime) -> DataFrame:
+    """The rates known at ``moment``, so that a backtest uses no later revision: currency, date and rate."""
+    since, until = F.col("known_from") <= F.lit(moment), F.col("known_to") > F.lit(moment)
+    return versions.filter(since & (until | F.col("known_to").isNull())).select("currency", "date", "rate")

@@ -135,3 +135,21 @@ def load_log(lines: DataFrame) -> DataFrame:
     n = lambda name: F.coalesce(name, F.lit(0)).alias(name)
     return days.join(counted, "landing_day", "left").select(
         "landing_day", "n_lines", "n_valid", n("n_inserted"), n("n_ignored_revisions"), "first_date", "last_date")
+
+
+def suspect_rates(facts: DataFrame, factor: float = 1.25, reach: int = 5) -> DataFrame:
+    """Facts whose rate is more than ``factor`` times above or below the median of their neighbours.
+
+    Neighbours are the up to ``reach`` facts of the series before a fact and as many after it, whatever days lie between. The
+    median isn't moved by a few other bad rates among them. A series' only fact has no neighbours and is never suspect.
+    """
+    by_date = Window.partitionBy("currency").orderBy("date")
+    around = F.array_sort(F.concat(F.collect_list("rate").over(by_date.rowsBetween(-reach, -1)),
+                                   F.collect_list("rate").over(by_date.rowsBetween(1, reach))))
+    n = F.size("around")
+    middle = lambda place: F.get("around", F.floor(place).cast("int")) / 2
+    return (facts.select("currency", "date", "rate", around.alias("around"))
+            .withColumn("expected_rate", middle((n - 1) / 2) + middle(n / 2))
+            .withColumn("ratio", F.col("rate") / F.col("expected_rate"))
+            .filter((F.col("ratio") > factor) | (F.col("ratio") < 1 / factor))
+            .select("currency", "date", "rate", "expected_rate", "ratio"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake.config import BASE_CURRENCY, SNAPSHOT_SOURCE_TAG, RunContext
@@ -120,6 +120,26 @@ def duplicate_landings(payloads: DataFrame) -> DataFrame:
             .drop("digest"))
 
 
+def repeated_landings(payloads: DataFrame) -> DataFrame:
+    """``payload_id`` of every landing of a poll but its first (the lowest id)."""
+    copies = Window.partitionBy("run_id", "base", "fetched_at", "digest").orderBy("payload_id")
+    return (payloads.select("payload_id", "run_id", "base", "fetched_at", F.sha2("body", 256).alias("digest"))
+            .withColumn("copy", F.row_number().over(copies)).filter("copy > 1").select("payload_id"))
+
+
+def daily_quote_bars(entries: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One bar per base, currency and UTC day of polling: number of quotes, first, highest, lowest and last rate.
+
+    Only finite rates above 0 count. ``repeated`` names the polls to leave out because they landed before. Of quotes polled at
+    the same moment the lowest payload id comes first. A day without quotes has no bar.
+    """
+    rate, at = F.col("rate"), F.struct("fetched_at", "payload_id")
+    usable = entries.filter((rate > 0) & (rate < F.lit(float("inf")))).join(repeated, "payload_id", "left_anti")
+    return usable.groupBy("base", "currency", utc_date(F.col("fetched_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_quotes"), F.min_by(rate, at).alias("open_rate"), F.max(rate).alias("high_rate"),
+        F.min(rate).alias("low_rate"), F.max_by(rate, at).alias("close_rate"))
+
+
 def latest_usd_quotes(entries: DataFrame, fetched_before: dt.datetime | None = None,
                       by_day: bool = False) -> DataFrame:
     """Per currency (and UTC poll day with ``by_day``), the newest usable USD quote.

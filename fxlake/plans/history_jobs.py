@@ -329,3 +329,13 @@ def dollar_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def depreciation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how long each currency fell from its strongest level, and when it recovered."""
     return series.depreciation_episodes(conformed_facts(spark, data_dir))
+
+
+def fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision of every rate with the period in which it was known, for backtests."""
+    return facts_ops.fact_versions(valid_lines(spark, data_dir))
+
+
+def review_suspect_rates(facts: DataFrame, root: str | None = None, factor: float = 1.25) -> DataFrame:
+    """Write the facts that lie far from their neighbours to a review table."""
+    return sinks.replace_table(quality.suspect_rates(facts, factor), "suspect_rates", root)

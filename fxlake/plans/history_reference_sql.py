@@ -324,3 +324,19 @@ SELECT l.currency, low_date, low_rate, arg_max(f.date, (f.rate, -epoch(f.date)))
   (max(f.rate) - low_rate) / low_rate * 100 AS rise_pct, count(*) AS n_facts, recovered_date
 FROM lows l JOIN facts f ON f.currency = l.currency AND f.date > low_date AND (recovered_date IS NULL OR f.date < recovered_date)
 GROUP BY l.currency, low_date, low_rate, recovered_date"""
+
+FACT_VERSIONS_SQL = "WITH " + CLASSIFIED_LINES_CTE + """,
+known AS (
+  SELECT DISTINCT v.currency, v.obs_day AS date, v.landed_at,
+    (SELECT max(w.rate) FROM valid w WHERE w.currency = v.currency AND w.obs_day = v.obs_day AND w.landed_at = v.landed_at) AS rate
+  FROM valid v
+),
+stretches AS (
+  SELECT *, row_number() OVER (PARTITION BY currency, date ORDER BY landed_at)
+          - row_number() OVER (PARTITION BY currency, date, rate ORDER BY landed_at) AS stretch
+  FROM known
+),
+periods AS (SELECT currency, date, rate, min(landed_at) AS known_from FROM stretches GROUP BY currency, date, rate, stretch)
+SELECT p.currency, p.date, CAST(rank() OVER (PARTITION BY p.currency, p.date ORDER BY p.known_from) AS INTEGER) AS version, p.rate,
+  p.known_from, (SELECT min(q.known_from) FROM periods q WHERE q.currency = p.currency AND q.date = p.date AND q.known_from > p.known_from) AS known_to
+FROM periods p"""

@@ -128,3 +128,13 @@ ordered AS (
 SELECT base, day, count(*) AS n_quotes, count(*) FILTER (abs(gap) > 1) AS n_off,
   max(currency) FILTER (rn = 1) AS worst_currency, max(gap) FILTER (rn = 1) AS worst_gap_pct
 FROM ordered GROUP BY base, day"""
+
+DAILY_QUOTE_BARS_SQL = "WITH " + ENTRIES_CTE + """,
+quotes AS (
+  SELECT *, CAST(timezone('UTC', fetched_at) AS DATE) AS day FROM entries
+  WHERE rate > 0 AND isfinite(rate)
+    AND payload_id IN (SELECT min(payload_id) FROM fx_payloads GROUP BY run_id, base, fetched_at, body)
+)
+SELECT base, currency, day, count(*) AS n_quotes, list(rate ORDER BY fetched_at, payload_id)[1] AS open_rate, max(rate) AS high_rate,
+  min(rate) AS low_rate, list(rate ORDER BY fetched_at, payload_id)[-1] AS close_rate
+FROM quotes GROUP BY base, currency, day"""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("fx_labels", "fx_history_rows", "fx_payloads", "kb_docs", "kb_questions")
+TABLES = ("fx_labels", "fx_history_rows", "fx_payloads", "kb_docs", "kb_questions", "customer", "orders")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
