@@ -176,6 +176,26 @@ def embed_words(texts: DataFrame, words: DataFrame, keys: list[str], dims: int =
             .withColumn("embedding", F.coalesce("embedding", F.array_repeat(F.lit(0.0).cast("float"), dims))))
 
 
+def known_vectors(index: DataFrame) -> DataFrame:
+    """One vector for each distinct text of an index, by the text's digest."""
+    return index.groupBy(F.sha2("text", 256).alias("digest")).agg(F.any_value("embedding").alias("embedding"))
+
+
+def index_changes(stored: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What turns the stored index into that of ``chunks``: path, chunk_no, digest of the new text, and the action for each place.
+
+    'unchanged': the place has the same text. 'removed': only the stored index has the place. 'reused': the text is new here, but
+    stored somewhere. 'embedded': the text isn't stored at all. Texts are the same only to the character.
+    """
+    digest, place = F.sha2("text", 256), ["path", "chunk_no"]
+    before = stored.select(*place, digest.alias("old"))
+    known = stored.select(digest.alias("digest")).distinct().withColumn("known", F.lit(True))
+    action = (F.when(F.col("digest").isNull(), "removed").when(F.col("digest") == F.col("old"), "unchanged")
+              .when(F.col("known"), "reused").otherwise("embedded"))
+    return (chunks.select(*place, digest.alias("digest")).join(before, place, "full").join(known, "digest", "left")
+            .select(*place, "digest", action.alias("action")))
+
+
 def chunk_reference(index: DataFrame, hits: DataFrame) -> DataFrame:
     """Every chunk's size, digest and non-zero index entries, and how often and how well questions find it."""
     found = hits.groupBy("path", "chunk_no").agg(

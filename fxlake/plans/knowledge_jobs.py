@@ -7,16 +7,18 @@ routing, ``kb_questions`` of ``data_dir``. Answers also need the landed daily ra
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake import schemas
 from fxlake.config import CHUNK_TARGET_CHARS, RETRIEVAL_K
 from fxlake.operators import answers, retrieval, routing
 from fxlake.operators.quality import require_rows
 from fxlake.plans import refresh
 from fxlake.session import new_work_dir
-from fxlake.sources import sinks, tables
+from fxlake.sources import folders, sinks, tables, text_files
 
 # Chunks put beside the numbers of a hybrid answer, or that make up a conceptual one.
 ANSWER_CHUNKS = 2
@@ -41,6 +43,46 @@ def build_hashed_index(spark: SparkSession, data_dir: str, root: str | None = No
                                     os.path.join(root or new_work_dir(spark, "hashed-index"), "index"))
 
 
+def _markdown_chunks(spark: SparkSession, folder: str) -> DataFrame:
+    files = text_files.text_files(spark, folder, ".md").withColumn("origin", F.substring_index("path", "/", -1))
+    return retrieval.chunk_documents(files)
+
+
+def index_knowledge_folder(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Write the index of all Markdown files of a folder and its subfolders, as :func:`build_hashed_index` does from the landed table.
+
+    If no file gives a chunk, the run stops and the stored index stays.
+    """
+    root = root or new_work_dir(spark, "hashed-index")
+    chunks = sinks.write_table(_markdown_chunks(spark, folder), os.path.join(new_work_dir(spark, "chunks"), "chunks"))
+    require_rows(chunks, f"knowledge folder {folder} (no Markdown file gives a chunk)")
+    return sinks.write_vector_index(retrieval.embed_hashed(chunks), os.path.join(root, "index"))
+
+
+def sync_knowledge_index(spark: SparkSession, chunks: DataFrame, root: str,
+                         embed: Callable[[DataFrame], DataFrame] = retrieval.embed_hashed) -> DataFrame:
+    """Bring the index stored under ``root`` up to date with ``chunks`` and return what was done for each place.
+
+    ``embed`` adds ``embedding`` to rows with ``text``. It sees every text that the index lacks once, and no other; its vectors are
+    stored before they are used, so that nothing asks for them again. Without a stored index, all texts are embedded. Without
+    chunks the run stops and the stored index stays. For the actions see :func:`fxlake.operators.retrieval.index_changes`.
+    """
+    work, path = new_work_dir(spark, "index-sync"), os.path.join(root, "index")
+    folders.restore(spark, path)
+    exists = sinks.table_exists(spark, path)
+    stored = sinks.stored_table(spark, path, schemas.VECTOR_INDEX) if exists else spark.createDataFrame([], schemas.VECTOR_INDEX)
+    chunks = require_rows(sinks.write_table(chunks, os.path.join(work, "chunks")), "list of knowledge chunks")
+    changes = sinks.write_table(retrieval.index_changes(stored, chunks), os.path.join(work, "changes"))
+    digest = F.sha2("text", 256).alias("digest")
+    lacking = (chunks.select(digest, "text").join(changes.filter("action = 'embedded'").select("digest").distinct(), "digest", "left_semi")
+               .groupBy("digest").agg(F.any_value("text").alias("text")))
+    new = sinks.write_table(embed(lacking).select("digest", "embedding"), os.path.join(work, "vectors"))
+    vectors = retrieval.known_vectors(stored).unionByName(new)
+    index = chunks.withColumn("digest", digest).join(vectors, "digest").select(*schemas.VECTOR_INDEX.names)
+    sinks.write_vector_index(index, path)
+    return changes.select("path", "chunk_no", "action")
+
+
 def embedded_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     questions = retrieval.non_blank_questions(tables.kb_questions(spark, data_dir))
     return retrieval.embed_hashed(questions.select("question_id", "text"))

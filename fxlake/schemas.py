@@ -86,3 +86,12 @@ KB_SQL_FORMS = StructType([
     StructField("form", StringType()),
     StructField("replies", ArrayType(StringType())),
 ])
+
+# The stored retrieval index: every chunk with its vector.
+VECTOR_INDEX = StructType([
+    StructField("path", StringType()),
+    StructField("origin", StringType()),
+    StructField("chunk_no", IntegerType()),
+    StructField("text", StringType()),
+    StructField("embedding", ArrayType(FloatType())),
+])

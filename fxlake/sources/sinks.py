@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +34,18 @@ def _write_files(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` as Parquet (optionally partitioned) and return it read back.
 
-    A failure at any point leaves the old table readable.
+    ``check`` sees the written rows before they take the old ones' place and stops that by raising an error. A failure at any
+    point leaves the old table readable.
     """
     spark, new = df.sparkSession, folders.unfinished(path)
     folders.restore(spark, path)
     _write_files(df, new, partition_by)
+    if check:
+        check(spark.read.schema(df.schema).parquet(new))
     folders.switch(spark, new, path)
     # Read back with the written schema: partition values would otherwise be re-inferred.
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -136,10 +140,12 @@ def export_with_csv_fallback(tables: Mapping[str, DataFrame], url: str | None, c
     return spark.createDataFrame(status, EXPORT_STATUS)
 
 
-def write_vector_index(index: DataFrame, path: str) -> DataFrame:
-    """Store chunk text, origin and vector; fail unless all vectors have the same length."""
-    sizes = (stored := write_table(index, path)).agg(F.min(F.size("embedding")).alias("lo"),
-                       F.max(F.size("embedding")).alias("hi")).first()
+def _require_equal_lengths(index: DataFrame) -> None:
+    sizes = index.agg(F.min(F.size("embedding")).alias("lo"), F.max(F.size("embedding")).alias("hi")).first()
     if sizes["lo"] != sizes["hi"]:
         raise ValueError(f"vector index has vectors of {sizes['lo']} to {sizes['hi']} entries")
-    return stored
+
+
+def write_vector_index(index: DataFrame, path: str) -> DataFrame:
+    """Store chunk text, origin and vector; unless all vectors have the same length, fail and keep the old index."""
+    return write_table(index, path, check=_require_equal_lengths)
