@@ -113,7 +113,7 @@ def chat_windows(conversations: DataFrame, budget: int = WINDOW_TOKENS, history:
         def found():
             for conv_id, turns in groupby(_rows(batches, "conv_id", "role", "text"), key=lambda r: r[0]):
                 for number, (text, repeated, targets) in enumerate(windows((r[1:] for r in turns), budget, history)):
-                    yield None if conv_id == _NO_ID else conv_id, number, text, repeated, targets
+                    yield conv_id, number, text, repeated, targets
 
         yield from _frames(found(), ["conv_id", "window", "formatted", "n_repeated", "targets"])
 
@@ -121,13 +121,18 @@ def chat_windows(conversations: DataFrame, budget: int = WINDOW_TOKENS, history:
     ordered = (conversations.select(F.coalesce(F.col("conv_id").cast("long"), F.lit(_NO_ID)).alias("conv_id"), "turn",
                                     F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
                .repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text"))
-    return ordered.mapInPandas(run, "conv_id long, window long, formatted string, n_repeated int, "
-                                    "targets array<struct<start: long, end: long>>")
+    return _with_nulls(ordered.mapInPandas(run, "conv_id long, window long, formatted string, n_repeated int, "
+                                                "targets array<struct<start: long, end: long>>"))
 
 
+#: Stands for a null conv_id in pandas, which would hold all ids beside a null as doubles.
 _NO_ID = -(1 << 63)
 
 
+def _with_nulls(found: DataFrame) -> DataFrame:
+    return found.withColumn("conv_id", F.nullif("conv_id", F.lit(_NO_ID)))
+
+
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     def found():
         rows = _rows(batches, "conv_id", "formatted", "n_repeated", "targets")
@@ -149,5 +154,7 @@ def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def window_digests(found: DataFrame) -> DataFrame:
     """What reading the windows gives back for each conversation: its turns, and the text to learn from."""
-    return (found.repartition("conv_id").sortWithinPartitions("conv_id", "window").mapInPandas(
+    ordered = (found.withColumn("conv_id", F.coalesce("conv_id", F.lit(_NO_ID)))
+               .repartition("conv_id").sortWithinPartitions("conv_id", "window"))
+    return _with_nulls(ordered.mapInPandas(
         _digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.llm.storage import map_by_id
 from fxlake.llm.words import mix
 
 UNKNOWN = "und"
@@ -135,7 +136,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
                                 "lang_pred": [UNKNOWN if x is None else filters.languages[x.argmax()] for x in found],
                                 "score": [0.0 if x is None else float(x.max()) for x in found]})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return map_by_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: str = "doc_id"):

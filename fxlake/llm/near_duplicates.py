@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stored
+from fxlake.llm.storage import map_by_id, stored
 from fxlake.llm.words import mix, shingle_set
 
 REGISTERS, BAND = 128, 4
@@ -172,7 +172,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
-    sketched = stored(docs.mapInPandas(_sketches(shingle_words), schema), "sketches")
+    sketched = stored(map_by_id(docs, _sketches(shingle_words), schema), "sketches")
     full = sketched.filter("n_shingles > 0 and doc_id is not null")
     classes = full.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     leaders = full.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     grouped = (classes.join(components, classes["class_id"] == components["doc_id"], "left")
                .select("set_a", "set_b", F.coalesce("component_id", "class_id").alias("component_id")))
     return (sketched.select("doc_id", "n_shingles", "set_a", "set_b").join(grouped, ["set_a", "set_b"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stored
+from fxlake.llm.storage import map_by_id, stored
 from fxlake.session import new_work_dir
 
 MIN_LENGTH = 10
@@ -104,7 +104,7 @@ def _without_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN_LENGTH) -> DataFrame:
     """Keep each line only in the document of smallest doc_id that has it.
 
-    Takes doc_id (whole numbers, each once) and text; other columns are ignored. Lines count as equal if they
+    Takes doc_id (whole numbers; a repeated one has the same text) and text; other columns are ignored. Lines count as equal if they
     agree without white space at their ends and with A-Z in lower case; shorter ones than `min_length` code points
     always stay, as do repeats within the document that keeps the line. Returns doc_id, kept_text, n_lines
     (before dropping) and n_dropped. A null text is one empty line; rows without doc_id keep all their lines.
@@ -122,9 +122,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 4, min_length: int = MIN
         own = lines.filter(F.col("batch") == number).drop("batch")
         gone = own.join(runs.add(own), [*_KEY, "doc_id"], "left_anti").select("doc_id", "line")
         dropped = gone if dropped is None else dropped.unionByName(gone)
-    dropped = dropped.groupBy("doc_id").agg(F.collect_list("line").alias("dropped"))
-    return docs.join(dropped, "doc_id", "left").mapInPandas(
-        _without_lines, "doc_id long, kept_text string, n_lines long, n_dropped long")
+    dropped = dropped.groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
+    return map_by_id(docs.join(dropped, "doc_id", "left"), _without_lines, "doc_id long, kept_text string, n_lines long, n_dropped long")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

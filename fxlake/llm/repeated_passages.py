@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stored
+from fxlake.llm.storage import map_by_id, stored
 from fxlake.llm.words import mix, powers
 
 WIDTH, GRAM = 200, 64
@@ -200,14 +200,15 @@ def _without_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a string of WIDTH bytes that also starts elsewhere, in any document or the same.
 
-    Takes doc_id (whole numbers, each once) and text; other columns are ignored. Returns doc_id, kept (the remaining
+    Takes doc_id (whole numbers) and text; other columns are ignored. A repeated row is a copy like any other; a row without
+    doc_id is compared with nothing and stays whole. Returns doc_id, kept (the remaining
     bytes), n_bytes (before) and removed (spans, in bytes). Every copy of a passage goes, the first included. Null texts count as
     empty. Texts shorter than WIDTH lose nothing.
 
     Anchors with many different surroundings are split into parts, and each pair of parts makes a shard.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    every = stored(docs.filter(f"octet_length(text) >= {WIDTH}")
+    every = stored(docs.filter(f"doc_id is not null and octet_length(text) >= {WIDTH}")
                    .mapInPandas(_anchor_rows, "doc_id long, at long, gram long, around long"), "anchors")
     twice = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("gram")
     shared = stored(every.join(twice, "gram", "left_semi"), "shared-anchors")
@@ -221,8 +222,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1),
                         lambda x: F.least(part, x) * F.col("parts") + F.greatest(part, x))
     # A left join like the last one, so that both read the same exchange of texts.
-    found = (docs.join(wanted.hint("merge"), "doc_id", "left")
-             .mapInPandas(_surroundings, "gram long, around long, parts int, doc_id long, start long, bytes binary")
+    found = (map_by_id(docs.join(wanted.hint("merge"), "doc_id", "left"), _surroundings,
+                       "gram long, around long, parts int, doc_id long, start long, bytes binary")
              .withColumn("pair", F.explode(pairs)).repartition("gram", "pair").sortWithinPartitions("gram", "pair", "around")
              .mapInPandas(_shards, "gram long, around long, spans array<struct<first: int, last: int>>"))
     low = F.greatest(F.col("at") - _REACH, F.lit(0))
@@ -232,8 +233,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
               .join(found.select("gram", "around", F.explode("spans").alias("s")), ["gram", "around"])
               .select("doc_id", (low + F.col("s.first")).alias("start"), (low + F.col("s.last")).alias("end")))
     spans = whole.unionByName(partly).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return docs.join(spans.hint("merge"), "doc_id", "left").mapInPandas(
-        _without_spans, "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
+    return map_by_id(docs.join(spans.hint("merge"), "doc_id", "left"), _without_spans, "doc_id long, kept binary, n_bytes long, removed array<struct<start: long, end: long>>")
 
 
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

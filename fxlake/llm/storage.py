@@ -34,3 +34,12 @@ def with_position(df: DataFrame, *order: str, purpose: str = "order") -> DataFra
     return (ordered.join(F.broadcast(starts), "_part")
             .withColumn("position", F.col("_start") + F.col("_slot") - F.shiftleft(F.col("_part"), 33))
             .drop("_slot", "_part", "_start"))
+
+
+def map_by_id(df: DataFrame, function, schema: str, key: str = "doc_id") -> DataFrame:
+    """``mapInPandas`` for rows with a whole number ``key`` that may be null; ``function`` sees and returns it as text.
+
+    Beside a null, pandas holds whole numbers as doubles, which changes large ones.
+    """
+    found = df.withColumn(key, F.col(key).cast("string")).mapInPandas(function, schema.replace(f"{key} long", f"{key} string"))
+    return found.withColumn(key, F.col(key).cast("long"))

@@ -114,15 +114,15 @@ def _slices(texts: list[str]) -> Iterator[list[str]]:
     yield own
 
 
-def _encode(ranks, column: str):
+def _encode(ranks, text: str, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
-            texts = [text or "" for text in batch["_text"].to_pylist()]
+            texts = [x or "" for x in batch[text].to_pylist()]
             found = [ids for own in _slices(texts) for ids in encoder.encode(own)]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            kept = [name for name in batch.schema.names if name != "_text"]
+            kept = [name for name in batch.schema.names if name != text]
             yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), ids], [*kept, column])
 
     return run
@@ -148,7 +148,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
     kept = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary has a fixed size
     fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.withColumn("_text", F.col(text)).mapInArrow(_encode(shared, into), f"{fields}, `{into}` array<int>")
+    source = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    return kept.withColumn(source, F.col(text)).mapInArrow(_encode(shared, source, into), f"{fields}, `{into}` array<int>")
 
 
 def decode_ids(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
