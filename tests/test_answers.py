@@ -65,3 +65,10 @@ def test_cross_base_check_finds_an_inverted_quote(spark):
     (row,) = snapshots.cross_base_check(entries).collect()
     assert (row.base, row.n_quotes, row.n_off, row.worst_currency) == ("EUR", 2, 1, "BRL")
     assert row.worst_gap_pct == pytest.approx(-99.0)
+
+
+def test_cross_base_check_sends_no_quotes_through_the_driver(spark, capsys):
+    entries = spark.createDataFrame([(1, "USD", "EUR", 0.5, dt.datetime(2024, 1, 2))],
+                                    "payload_id long, base string, currency string, rate double, fetched_at timestamp")
+    snapshots.cross_base_check(entries).explain()
+    assert "Broadcast" not in capsys.readouterr().out
