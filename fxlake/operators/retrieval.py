@@ -10,10 +10,11 @@ chunks per question and block leave the task before the final per-question top-k
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -30,6 +31,7 @@ EDGE_SPACE = r"(?U)^\s+|\s+$"
 TOKEN = r"[\p{L}\p{Nd}]+"
 CONTEXT_SEPARATOR = "\n\n---\n"
 CONTEXT_SEPARATOR_WITH_NUMBERS = "\n"
+_CACHED_TOKENS = 100_000
 
 
 def current_markdown_files(docs: DataFrame) -> DataFrame:
@@ -92,25 +94,22 @@ def chunk_documents(files: DataFrame, target: int = CHUNK_TARGET_CHARS) -> DataF
         .withColumn("chunk_no", F.col("chunk_no").cast("int"))
 
 
-def _hashed_counts(texts: pd.Series, dims: int) -> pd.Series:
+def _hashed_counts(texts: pa.Array, dims: int, bucket_of: dict[str, int]) -> np.ndarray:
+    """One row of token counts for each text; ``bucket_of`` remembers the buckets of tokens already met."""
     import hashlib
 
     import regex
 
     token = regex.compile(TOKEN)
-    bucket_of: dict[str, int] = {}
-    out = []
-    for text in texts:
-        counts = np.zeros(dims, dtype=np.float32)
-        if text is not None:
-            for t in token.findall(text.lower()):
-                b = bucket_of.get(t)
-                if b is None:
-                    b = int(hashlib.md5(t.encode("utf-8")).hexdigest()[:8], 16) % dims
-                    bucket_of[t] = b
-                counts[b] += 1
-        out.append(counts)
-    return pd.Series(out)
+    counts = np.zeros((len(texts), dims), dtype=np.float32)
+    for row, text in zip(counts, texts):
+        for found in token.finditer((text.as_py() or "").lower()):
+            t = found[0]
+            b = bucket_of.get(t)
+            if b is None:
+                b = bucket_of[t] = int(hashlib.md5(t.encode("utf-8")).hexdigest()[:8], 16) % dims
+            row[b] += 1
+    return counts
 
 
 def hashed_vector(text: Column, dims: int = HASHED_DIMENSIONS) -> Column:
@@ -118,13 +117,19 @@ def hashed_vector(text: Column, dims: int = HASHED_DIMENSIONS) -> Column:
 
     Tokens are maximal runs of letters and digits in the lower-cased text. A token's
     bucket is the number written by the first 8 hex digits of its MD5 digest, modulo
-    ``dims``. Text without tokens gives a zero vector. Runs as an Arrow-batched pandas
-    function with a per-batch digest cache: a native expression would need one
+    ``dims``. Text without tokens gives a zero vector. Runs as an Arrow-batched
+    function with a bounded digest cache: a native expression would need one
     interpreted lambda per (bucket, token) pair.
     """
-    @F.pandas_udf(ArrayType(FloatType()))
-    def counts(texts: pd.Series) -> pd.Series:
-        return _hashed_counts(texts, dims)
+    @F.arrow_udf(ArrayType(FloatType()))
+    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bucket_of: dict[str, int] = {}
+        for texts in batches:
+            if len(bucket_of) > _CACHED_TOKENS:
+                bucket_of.clear()
+            found = _hashed_counts(texts, dims, bucket_of)
+            ends = np.arange(0, found.size + 1, dims, dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(found.reshape(-1)))
 
     return counts(text)
 
