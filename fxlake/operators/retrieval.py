@@ -4,8 +4,9 @@ Chunking and embedding are native expressions evaluated per row, so they scale w
 the number of files and need no shuffle. Exact cosine top-k is inherently a
 questions x chunks computation; it runs as a blocked matrix product: both sides are
 cut into blocks of bounded size, every (question block, chunk block) pair is scored
-with one numpy matrix product in a grouped pandas function, and only the k best
+with numpy matrix products in a grouped pandas function, and only the k best
 chunks per question and block leave the task before the final per-question top-k.
+Equal questions are scored once, and of equal chunks only the first k can be found.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from fxlake.config import CHUNK_TARGET_CHARS, HASHED_DIMENSIONS, RETRIEVAL_K
+from fxlake.sources import sinks
 
 # Paragraph break: a line feed, any run of Unicode white space, a line feed.
 PARAGRAPH_BREAK = r"(?U)\n\s*\n"
@@ -32,6 +34,8 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 CONTEXT_SEPARATOR = "\n\n---\n"
 CONTEXT_SEPARATOR_WITH_NUMBERS = "\n"
 _CACHED_TOKENS = 100_000
+# Scores held at once while two blocks are compared.
+_SCORES = 1 << 23
 
 
 def current_markdown_files(docs: DataFrame) -> DataFrame:
@@ -219,67 +223,90 @@ def non_blank_questions(questions: DataFrame) -> DataFrame:
 
 
 _HIT_SCHEMA = StructType([
-    StructField("question_id", LongType()), StructField("path", StringType()),
+    StructField("asked", LongType()), StructField("path", StringType()),
     StructField("origin", StringType()), StructField("chunk_no", IntegerType()),
     StructField("score", DoubleType()),
 ])
 
 
+def _matrix(vectors: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows, and their lengths."""
+    rows = np.stack(vectors.to_numpy()).astype(np.float64)
+    return rows, np.sqrt((rows * rows).sum(1))
+
+
+def _exact_in_single(q: np.ndarray, q_norm: np.ndarray, c: np.ndarray, c_norm: np.ndarray) -> bool:
+    """Whether products in single precision are exact: whole numbers whose sums stay below 2^24."""
+    return q_norm.max() * c_norm.max() < 1 << 24 and all(np.array_equal(x, np.rint(x)) for x in (q, c))
+
+
 def _score_block(k: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        is_q = pdf["question_id"].notna().to_numpy()
+        is_q = pdf["asked"].notna().to_numpy()
         qs, cs = pdf[is_q], pdf[~is_q].sort_values(["path", "chunk_no"], kind="stable")
         if qs.empty or cs.empty:
             return pd.DataFrame({f.name: [] for f in _HIT_SCHEMA.fields})
-        q = np.stack(qs["vec"].to_numpy()).astype(np.float64)
-        c = np.stack(cs["vec"].to_numpy()).astype(np.float64)
-        scores = (q @ c.T) / (np.outer(np.sqrt((q * q).sum(1)), np.sqrt((c * c).sum(1))) + 1e-9)
-        kk = min(k, c.shape[0])
-        # stable sort on -score keeps the lower (path, chunk_no) first among equal scores
-        top = np.argsort(-scores, axis=1, kind="stable")[:, :kk]
-        rows = np.repeat(np.arange(q.shape[0]), kk)
-        cols = top.reshape(-1)
+        (q, q_norm), (c, c_norm) = _matrix(qs["vec"]), _matrix(cs["vec"])
+        if _exact_in_single(q, q_norm, c, c_norm):  # half the time, same scores
+            q, c = q.astype(np.float32), c.astype(np.float32)
+        kk, step = min(k, len(c)), max(1, _SCORES // len(c))
+        best, cols = np.empty((len(q), kk)), np.empty((len(q), kk), np.int64)
+        for at in range(0, len(q), step):
+            part = slice(at, at + step)
+            scores = np.outer(q_norm[part], c_norm)
+            scores += 1e-9
+            np.divide(q[part] @ c.T, scores, out=scores)
+            rows = np.arange(len(scores))
+            for i in range(kk):
+                # the first of equal scores is that of the lower (path, chunk_no)
+                top = cols[part, i] = scores.argmax(axis=1)
+                best[part, i] = scores[rows, top]
+                scores[rows, top] = -np.inf
+        cols = cols.reshape(-1)
         return pd.DataFrame({
-            "question_id": qs["question_id"].to_numpy().astype(np.int64)[rows],
+            "asked": np.repeat(qs["asked"].to_numpy().astype(np.int64), kk),
             "path": cs["path"].to_numpy()[cols], "origin": cs["origin"].to_numpy()[cols],
             "chunk_no": cs["chunk_no"].to_numpy().astype(np.int32)[cols],
-            "score": scores[rows, cols],
+            "score": best.reshape(-1),
         })
     return score
 
 
+def _ranked(hits: DataFrame, key: str, k: int) -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.col("score").desc(), "path", "chunk_no")
+    return hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def cosine_top_k(questions: DataFrame, index: DataFrame, k: int = RETRIEVAL_K,
-                 block_rows: int = 2048) -> DataFrame:
+                 block_rows: int = 1 << 15) -> DataFrame:
     """Exact top-k chunks per question by ``dot / (norm_q * norm_c + 1e-9)``.
 
     ``questions`` has ``question_id`` and ``embedding``; ``index`` has ``path``,
     ``origin``, ``chunk_no`` and ``embedding``. Ties go to the lower (path, chunk_no);
-    there is no minimum score. Each side is hashed into blocks of about
-    ``block_rows`` rows and replicated once per block of the other side, so every
-    grouped task holds at most about two blocks.
+    there is no minimum score. Questions with equal vectors are scored once, and of chunks with
+    equal vectors only the first ``k`` take part, as no others can be among the hits. What is left of
+    each side is hashed into blocks of about ``block_rows`` rows and replicated once per block
+    of the other side, so every grouped task holds at most about two blocks.
     """
-    n_q = questions.count()
-    n_c = index.count()
-    if n_q == 0 or n_c == 0:
-        return questions.sparkSession.createDataFrame(
-            [], "question_id long, rank int, path string, origin string, chunk_no int, score double")
-    nqb = max(1, -(-n_q // block_rows))
-    ncb = max(1, -(-n_c // block_rows))
-    q_side = questions.select(
-        F.col("question_id").cast("long").alias("question_id"),
-        F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("origin"),
+    questions = sinks.replace_table(questions.select(F.col("question_id").cast("long").alias("question_id"), "embedding"), "questions")
+    asked = sinks.replace_table(questions.select("embedding").distinct().withColumn("asked", F.monotonically_increasing_id()), "asked")
+    copies = Window.partitionBy("embedding").orderBy("path", "chunk_no")
+    chunks = sinks.replace_table(index.select("path", "origin", F.col("chunk_no").cast("int").alias("chunk_no"), "embedding")
+                                 .withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k).drop("copy"), "chunks")
+    nqb, ncb = (max(1, -(-side.count() // block_rows)) for side in (asked, chunks))
+    q_side = asked.select(
+        "asked", F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("origin"),
         F.lit(None).cast("int").alias("chunk_no"), F.col("embedding").alias("vec"),
-        F.pmod(F.xxhash64("question_id"), F.lit(nqb)).alias("qb"),
+        F.pmod(F.xxhash64("asked"), F.lit(nqb)).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(ncb - 1).cast("long"))).alias("cb"))
-    c_side = index.select(
-        F.lit(None).cast("long").alias("question_id"), "path", "origin",
-        F.col("chunk_no").cast("int").alias("chunk_no"), F.col("embedding").alias("vec"),
+    c_side = chunks.select(
+        F.lit(None).cast("long").alias("asked"), "path", "origin", "chunk_no", F.col("embedding").alias("vec"),
         F.explode(F.sequence(F.lit(0), F.lit(nqb - 1).cast("long"))).alias("qb"),
         F.pmod(F.xxhash64("path", "chunk_no"), F.lit(ncb)).alias("cb"))
     hits = (q_side.unionByName(c_side).groupBy("qb", "cb")
             .applyInPandas(_score_block(k), _HIT_SCHEMA))
-    order = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "path", "chunk_no")
-    return (hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    found = _ranked(hits, "asked", k).drop("rank")
+    return (_ranked(questions.join(asked, "embedding").select("question_id", "asked").join(found, "asked"), "question_id", k)
             .select("question_id", "rank", "path", "origin", "chunk_no", "score"))
 
 

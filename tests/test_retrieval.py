@@ -89,6 +89,31 @@ def test_top_k_matches_brute_force_across_blocks(spark):
     assert got == sorted(want)
 
 
+def test_equal_questions_are_scored_once_and_all_answered(spark, monkeypatch):
+    compared = []
+    replace_table = retrieval.sinks.replace_table
+    monkeypatch.setattr(retrieval.sinks, "replace_table", lambda df, name: compared.append((name, replace_table(df, name))) or compared[-1][1])
+    index = spark.createDataFrame([("p", "p", i, [1.0, float(i // 50)]) for i in range(100)],
+                                  "path string, origin string, chunk_no int, embedding array<float>")
+    q = spark.createDataFrame([(i, [1.0, float(i % 2)]) for i in range(40)], "question_id bigint, embedding array<float>")
+    found = {}
+    for hit in retrieval.cosine_top_k(q, index, 2).orderBy("question_id", "rank").collect():
+        found.setdefault(hit.question_id, []).append(hit.chunk_no)
+    assert found == {i: [50, 51] if i % 2 else [0, 1] for i in range(40)}
+    assert {name: table.count() for name, table in compared} == {"questions": 40, "asked": 2, "chunks": 4}
+
+
+def test_scores_of_fractions_and_large_counts_keep_double_precision(spark):
+    index = spark.createDataFrame([("p", "p", 0, [16777216.0, 1.0]), ("p", "p", 1, [0.1, 0.7])],
+                                  "path string, origin string, chunk_no int, embedding array<float>")
+    q = spark.createDataFrame([(1, [1.0, 1.0]), (2, [0.3, 0.2])], "question_id bigint, embedding array<float>")
+    vectors = {0: np.array([16777216.0, 1.0]), 1: np.float32([0.1, 0.7]).astype(float)}
+    asked = {1: np.array([1.0, 1.0]), 2: np.float32([0.3, 0.2]).astype(float)}
+    for hit in retrieval.cosine_top_k(q, index, 2).collect():
+        a, b = asked[hit.question_id], vectors[hit.chunk_no]
+        assert abs(hit.score - a @ b / (np.linalg.norm(a) * np.linalg.norm(b) + 1e-9)) < 1e-15
+
+
 def test_assemble_context(spark):
     hits = spark.createDataFrame([(1, 1, "a", "x.md", 0), (1, 2, "b", "y.md", 0),
                                   (1, 3, "a", "x.md", 1)],
