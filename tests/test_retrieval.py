@@ -139,6 +139,27 @@ def test_scan_picks_newest_markdown(spark, tmp_path):
     assert got == [("kb/a.md", "a.md", 2, "new"), ("kb/d.md", "d.md", 5, "")]
 
 
+def repeated_questions(spark, folder, monkeypatch):
+    """A small knowledge base asked two questions 30 times each; returns the folder and the tables of compared vectors."""
+    import datetime as dt
+    spark.createDataFrame([(1, "kb/a.md", dt.datetime(2024, 1, 1), "peg rate"), (2, "kb/b.md", dt.datetime(2024, 1, 1), "float band")],
+                          "doc_id bigint, path string, modified_at timestamp, text string").write.parquet(f"{folder}/kb_docs.parquet")
+    # Questions made up for the test.
+    spark.createDataFrame([(i, ["what is a peg?", "a float?"][i % 2]) for i in range(60)],
+                          "question_id bigint, text string").write.parquet(f"{folder}/kb_questions.parquet")
+    compared, replace_table = {}, retrieval.sinks.replace_table
+    monkeypatch.setattr(retrieval.sinks, "replace_table", lambda df, name: compared.setdefault(name, replace_table(df, name)))
+    return str(folder), compared
+
+
+def test_contexts_of_repeated_questions_are_searched_once(spark, tmp_path, monkeypatch):
+    folder, compared = repeated_questions(spark, tmp_path, monkeypatch)
+    found = {r.question_id: r.context for r in knowledge_jobs.assemble_context(spark, folder).collect()}
+    texts = "[a.md] peg rate", "[b.md] float band"
+    assert found == {i: retrieval.CONTEXT_SEPARATOR.join(texts[::-1] if i % 2 else texts) for i in range(60)}
+    assert compared["asked"].count() == 2
+
+
 def test_route_quality_on_held_out_questions(spark, sf001):
     routes = knowledge_jobs.route_questions(spark, sf001)
     q = spark.read.parquet(f"{sf001}/kb_questions.parquet")
