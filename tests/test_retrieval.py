@@ -160,6 +160,13 @@ def test_contexts_of_repeated_questions_are_searched_once(spark, tmp_path, monke
     assert compared["asked"].count() == 2
 
 
+def test_chunk_reference_counts_repeated_questions_searched_once(spark, tmp_path, monkeypatch):
+    folder, compared = repeated_questions(spark, tmp_path, monkeypatch)
+    found = {r.path: (r.n_hits, r.n_first) for r in knowledge_jobs.knowledge_chunk_reference(spark, folder).collect()}
+    assert found == {"kb/a.md": (60, 30), "kb/b.md": (60, 30)}
+    assert compared["asked"].count() == 2
+
+
 def test_route_quality_on_held_out_questions(spark, sf001):
     routes = knowledge_jobs.route_questions(spark, sf001)
     q = spark.read.parquet(f"{sf001}/kb_questions.parquet")
