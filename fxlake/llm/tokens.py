@@ -17,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words with the space before them, or white space: the split pattern never matches across their borders.
 _WORDS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format("\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 _NONE = 1 << 62
-_CACHED_WORDS, _SLICE_CHARS, _SIDE_BY_SIDE = 1_000_000, 2_000_000, 1 << 14
+_CACHED_WORDS, _SLICE_CHARS, _SIDE_BY_SIDE = 200_000, 500_000, 1 << 14
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -102,28 +102,29 @@ class Encoder:
         return [b"".join(map(self.words.__getitem__, own)) for own in words]
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """Consecutive texts of about two million characters in all."""
-    own, size = [], 0
-    for text in texts:
-        own.append(text)
-        size += len(text)
+def _slices(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about half a million characters in all, and where they start."""
+    start, own, size = 0, [], 0
+    for at, text in enumerate(texts):
+        own.append(text.as_py() or "")
+        size += len(own[-1])
         if size > _SLICE_CHARS:
-            yield own
-            own, size = [], 0
-    yield own
+            yield start, own
+            start, own, size = at + 1, [], 0
+    if own:
+        yield start, own
 
 
 def _encode(ranks, text: str, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
-            texts = [x or "" for x in batch[text].to_pylist()]
-            found = [ids for own in _slices(texts) for ids in encoder.encode(own)]
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
             kept = [name for name in batch.schema.names if name != text]
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in kept), ids], [*kept, column])
+            for start, own in _slices(batch[text]):  # a worker never holds the ids of a whole batch
+                found = encoder.encode(own)
+                ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.RecordBatch.from_arrays([*(batch[name].slice(start, len(own)) for name in kept), ids], [*kept, column])
 
     return run
 
