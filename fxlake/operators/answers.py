@@ -92,12 +92,18 @@ def _number(value: Column) -> Column:
     return F.format_number(value, 4)
 
 
-def word_numbers(rows: DataFrame) -> DataFrame:
-    """One sentence for each question from its result rows; several rows are summed up by range and newest value."""
+def sum_up(rows: DataFrame, key: str = "question_id") -> DataFrame:
+    """One row for each ``key`` with its result rows' number, range, newest one and first day; rows without a value don't count."""
     row = F.struct("day", "item", "value")
-    found = rows.filter("value is not null").groupBy("question_id").agg(
+    return rows.filter("value is not null").groupBy(key).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("least"), F.max("value").alias("most"),
         F.max(row).alias("last"), F.min("day").alias("since"))
+
+
+def word_sums(found: DataFrame) -> DataFrame:
+    """One sentence for each question from the rows of :func:`sum_up`; a question that has several of them is told of all together."""
+    found = found.groupBy("question_id").agg(
+        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"), F.max("last").alias("last"), F.min("since").alias("since"))
     last = F.concat_ws(" ", F.col("last.item"), F.concat(F.lit("on "), F.col("last.day").cast("string")))
     one = F.concat(last, F.lit(": "), _number(F.col("last.value")), F.lit("."))
     many = F.concat(F.col("n").cast("string"), F.lit(" values"), F.coalesce(F.concat(F.lit(" since "), F.col("since").cast("string")), F.lit("")),
@@ -105,6 +111,11 @@ def word_numbers(rows: DataFrame) -> DataFrame:
     return found.select("question_id", F.when(F.col("n") == 1, one).otherwise(many).alias("numbers"))
 
 
+def word_numbers(rows: DataFrame) -> DataFrame:
+    """One sentence for each question from its result rows; several rows are summed up by range and newest value."""
+    return word_sums(sum_up(rows))
+
+
 def word_answers(routed: DataFrame, numbers: DataFrame, contexts: DataFrame) -> DataFrame:
     """One answer for each routed question: its numbers, its context, or both for hybrid ones.
 

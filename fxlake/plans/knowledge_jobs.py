@@ -149,13 +149,21 @@ def text_to_sql_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sql_answers(spark, data_dir, tables.kb_questions(spark, data_dir).join(numeric, "question_id", "left_semi"))
 
 
+def _worded_numbers(spark: SparkSession, data_dir: str, questions: DataFrame, root: str) -> DataFrame:
+    """The sentence on the numbers of each question. Result rows are made and summed up once for all questions of equal text."""
+    asked = questions.select("question_id", routing.normalized_text(F.col("text")).alias("text"))
+    texts = sinks.write_table(asked.select("text").distinct().withColumn("text_id", F.monotonically_increasing_id()), os.path.join(root, "texts"))
+    sums = answers.sum_up(_sql_answers(spark, data_dir, texts.select(F.col("text_id").alias("question_id"), "text")))
+    return answers.word_sums(asked.join(texts, "text").join(sums.withColumnRenamed("question_id", "text_id"), "text_id"))
+
+
 def answer_questions(spark: SparkSession, data_dir: str, k: int = ANSWER_CHUNKS) -> DataFrame:
     """A worded answer to every question: from the served tables, the knowledge base or both, as it was routed."""
     root = new_work_dir(spark, "answers")
     routed = sinks.write_table(route_questions(spark, data_dir), os.path.join(root, "routes"))
     questions = tables.kb_questions(spark, data_dir)
     of_route = lambda *routes: questions.join(routed.filter(F.col("route").isin(*routes)), "question_id", "left_semi")
-    numbers = answers.word_numbers(_sql_answers(spark, data_dir, of_route("numeric", "hybrid")))
+    numbers = _worded_numbers(spark, data_dir, of_route("numeric", "hybrid"), root)
     index, words = _word_index(spark, data_dir, root)
     asked = retrieval.non_blank_questions(of_route("conceptual", "hybrid")).select("question_id", "text")
     hits = retrieval.cosine_top_k(retrieval.embed_words(asked, words, ["question_id"]), index, k)

@@ -6,6 +6,7 @@ import math
 import pytest
 
 from fxlake.operators import answers, retrieval, series, snapshots
+from fxlake.plans import knowledge_jobs
 
 D = dt.date
 
@@ -37,6 +38,21 @@ def test_answers_hold_numbers_context_or_both(spark):
                      3: "2 values since 2024-01-02, from 4.0000 to 5.0000; BRL on 2024-01-03: 4.0000.\n\n[a.md] text"}
 
 
+def test_numbers_of_equal_questions_are_summed_up_once(spark, tmp_path, monkeypatch):
+    asked = []
+
+    def two_rows(spark, data_dir, questions):
+        asked.extend(questions.collect())
+        return questions.selectExpr("question_id", "'BRL' AS item", "explode(array(date'2024-01-02', date'2024-01-03')) AS day", "double(day(day)) AS value")
+
+    monkeypatch.setattr(knowledge_jobs, "_sql_answers", two_rows)
+    # Questions made up for the test.
+    questions = spark.createDataFrame([(i, ["Lowest BRL  quote?", "lowest brl quote?"][i % 2]) for i in range(40)], "question_id long, text string")
+    found = {r.question_id: r.numbers for r in knowledge_jobs._worded_numbers(spark, "", questions, str(tmp_path)).collect()}
+    assert found == dict.fromkeys(range(40), "2 values since 2024-01-02, from 2.0000 to 3.0000; BRL on 2024-01-03: 3.0000.")
+    assert [row.text for row in asked] == ["lowest brl quote?"]
+
+
 def test_word_embeddings_have_unit_length_or_are_zero(spark):
     chunks = spark.createDataFrame([("a", 0, "Peg peg rate"), ("a", 1, "unknown"), ("b", 0, "")], "path string, chunk_no int, text string")
     vectors = spark.createDataFrame([("peg", [3, 0]), ("rate", [0, 4])], "token string, vector array<int>")
