@@ -34,8 +34,8 @@ TOKEN = r"[\p{L}\p{Nd}]+"
 CONTEXT_SEPARATOR = "\n\n---\n"
 CONTEXT_SEPARATOR_WITH_NUMBERS = "\n"
 _CACHED_TOKENS = 100_000
-# Scores held at once while two blocks are compared.
-_SCORES = 1 << 23
+# Scores held at once while two blocks are compared, and how many of them are judged by the highest one.
+_SCORES, _JUDGED_TOGETHER = 1 << 21, 64
 
 
 def current_markdown_files(docs: DataFrame) -> DataFrame:
@@ -240,6 +240,31 @@ def _exact_in_single(q: np.ndarray, q_norm: np.ndarray, c: np.ndarray, c_norm: n
     return q_norm.max() * c_norm.max() < 1 << 24 and all(np.array_equal(x, np.rint(x)) for x in (q, c))
 
 
+def _best(products: np.ndarray, q_norm: np.ndarray, c_norm: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and scores of the ``k`` best chunks of each question, best first; of equal scores the first column's comes first.
+
+    Products over the chunk's length order a question's chunks almost as the scores do, unless vectors are very short. Their columns
+    are judged in groups by the highest value, and only what comes near the k-th highest group is scored and sorted.
+    """
+    rows, n = products.shape
+    if min(x[x > 0].min(initial=1) for x in (q_norm, c_norm)) < 0.01:
+        near = products / (np.outer(q_norm, c_norm) + 1e-9)
+    else:
+        near = products * np.divide(1, c_norm, out=np.zeros(n), where=c_norm > 0).astype(products.dtype)
+    width = n // _JUDGED_TOGETHER
+    least = np.full(rows, -np.inf, near.dtype)
+    if width >= k:
+        highest = near[:, : width * _JUDGED_TOGETHER].reshape(rows, _JUDGED_TOGETHER, width).max(axis=1)
+        least = np.partition(highest, width - k, axis=1)[:, width - k]
+        least -= np.abs(least) * 1e-5
+    row, col = np.divmod(np.flatnonzero(near >= least[:, None]), n)
+    score = products[row, col] / (q_norm[row] * c_norm[col] + 1e-9)
+    order = np.lexsort((col, -score, row))
+    counts = np.bincount(row, minlength=rows)
+    chosen = order[(np.cumsum(counts) - counts)[:, None] + np.arange(k)]
+    return col[chosen], score[chosen]
+
+
 def _score_block(k: int):
     def score(pdf: pd.DataFrame) -> pd.DataFrame:
         is_q = pdf["asked"].notna().to_numpy()
@@ -249,19 +274,15 @@ def _score_block(k: int):
         (q, q_norm), (c, c_norm) = _matrix(qs["vec"]), _matrix(cs["vec"])
         if _exact_in_single(q, q_norm, c, c_norm):  # half the time, same scores
             q, c = q.astype(np.float32), c.astype(np.float32)
-        kk, step = min(k, len(c)), max(1, _SCORES // len(c))
+        c = np.ascontiguousarray(c.T)
+        kk, step = min(k, len(cs)), max(1, _SCORES // len(cs))
         best, cols = np.empty((len(q), kk)), np.empty((len(q), kk), np.int64)
+        # Questions with the same words stand together, so that few entries of the vectors matter to each part.
+        alike = np.lexsort((q != 0).T)
         for at in range(0, len(q), step):
-            part = slice(at, at + step)
-            scores = np.outer(q_norm[part], c_norm)
-            scores += 1e-9
-            np.divide(q[part] @ c.T, scores, out=scores)
-            rows = np.arange(len(scores))
-            for i in range(kk):
-                # the first of equal scores is that of the lower (path, chunk_no)
-                top = cols[part, i] = scores.argmax(axis=1)
-                best[part, i] = scores[rows, top]
-                scores[rows, top] = -np.inf
+            part = alike[at : at + step]
+            used = np.flatnonzero(q[part].any(axis=0))
+            cols[part], best[part] = _best(q[np.ix_(part, used)] @ c[used], q_norm[part], c_norm, kk)
         cols = cols.reshape(-1)
         return pd.DataFrame({
             "asked": np.repeat(qs["asked"].to_numpy().astype(np.int64), kk),

@@ -114,6 +114,17 @@ def test_scores_of_fractions_and_large_counts_keep_double_precision(spark):
         assert abs(hit.score - a @ b / (np.linalg.norm(a) * np.linalg.norm(b) + 1e-9)) < 1e-15
 
 
+def test_best_chunks_by_groups_equal_a_full_sort():
+    rng = np.random.default_rng(3)
+    for scale in (1.0, 1e-6):  # the added 1e-9 matters to very short vectors
+        q, c = (scale * rng.integers(0, 3, (n, 4)).astype(float) for n in (30, 1000))
+        q_norm, c_norm = (np.linalg.norm(x, axis=1) for x in (q, c))
+        cols, scores = retrieval._best(q @ c.T, q_norm, c_norm, 3)
+        full = (q @ c.T) / (np.outer(q_norm, c_norm) + 1e-9)
+        want = np.argsort(-full, axis=1, kind="stable")[:, :3]
+        assert np.array_equal(cols, want) and np.array_equal(scores, np.take_along_axis(full, want, 1))
+
+
 def test_assemble_context(spark):
     hits = spark.createDataFrame([(1, 1, "a", "x.md", 0), (1, 2, "b", "y.md", 0),
                                   (1, 3, "a", "x.md", 1)],
