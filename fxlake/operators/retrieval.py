@@ -299,7 +299,7 @@ def _ranked(hits: DataFrame, key: str, k: int) -> DataFrame:
 
 
 def cosine_top_k(questions: DataFrame, index: DataFrame, k: int = RETRIEVAL_K,
-                 block_rows: int = 1 << 15) -> DataFrame:
+                 block_rows: int = 1 << 14) -> DataFrame:
     """Exact top-k chunks per question by ``dot / (norm_q * norm_c + 1e-9)``.
 
     ``questions`` has ``question_id`` and ``embedding``; ``index`` has ``path``,

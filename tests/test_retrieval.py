@@ -114,6 +114,17 @@ def test_scores_of_fractions_and_large_counts_keep_double_precision(spark):
         assert abs(hit.score - a @ b / (np.linalg.norm(a) * np.linalg.norm(b) + 1e-9)) < 1e-15
 
 
+def test_chunks_are_spread_over_tasks(spark, monkeypatch):
+    def group_size(k):
+        return lambda rows: rows[rows["asked"].notna()][["asked"]].assign(path="p", origin="o", chunk_no=0, score=float(len(rows)))
+
+    monkeypatch.setattr(retrieval, "_score_block", group_size)
+    index = spark.range(20000).selectExpr("'p' AS path", "'p' AS origin", "int(id) AS chunk_no", "array(float(id), float(1)) AS embedding")
+    q = spark.createDataFrame([(1, [1.0, 0.0])], "question_id bigint, embedding array<float>")
+    sizes = [hit.score for hit in retrieval.cosine_top_k(q, index, 20).collect()]
+    assert len(sizes) == 2 and sum(sizes) == 20002 and max(sizes) < 12000
+
+
 def test_best_chunks_by_groups_equal_a_full_sort():
     rng = np.random.default_rng(3)
     for scale in (1.0, 1e-6):  # the added 1e-9 matters to very short vectors
