@@ -17,7 +17,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Words with the space before them, or white space: the split pattern never matches across their borders.
 _WORDS = re.compile(r" ?[^{0}]+|[{0}]+(?![^{0}])|[{0}]+".format("\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
 _NONE = 1 << 62
-_CACHED_WORDS, _SLICE_CHARS, _SIDE_BY_SIDE = 200_000, 500_000, 1 << 14
+_CACHED_WORDS, _SLICE_CHARS, _SIDE_BY_SIDE, _SHALLOW = 200_000, 500_000, 1 << 15, 32
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -56,8 +56,8 @@ class Encoder:
         width, n = 1 << (max(map(len, pieces)) - 1).bit_length(), len(pieces)
         sizes = np.array([len(x) for x in pieces])
         tokens = np.full((width + 1, n), -1)  # the last row stands for what is before the first and after the last token
-        for i, piece in enumerate(pieces):
-            tokens[: len(piece), i] = self.bytes[np.frombuffer(piece, np.uint8)]
+        own = np.repeat(np.arange(n), sizes)
+        tokens[np.arange(len(own)) - (np.cumsum(sizes) - sizes)[own], own] = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         at = np.arange(width + 1)[:, None]
         after, before = np.where(at + 1 < sizes, at + 1, width), np.repeat(at - 1, n, axis=1)
         tree = np.full((2 * width, n), _NONE)
@@ -75,11 +75,14 @@ class Encoder:
             tree[width + at, own] = self._leaves(rank, tokens[following, own], at, width)
             some = last >= 0
             tree[width + last[some], own[some]] = self._leaves(tokens[last, own], rank, last, width)[some]
-            nodes = [width + gone, width + at, width + np.where(some, last, at)]
-            for _ in range(width.bit_length() - 1):
-                nodes = [node >> 1 for node in nodes]
-                for node in nodes:
-                    tree[node, own] = np.minimum(tree[2 * node, own], tree[2 * node + 1, own])
+            if width <= _SHALLOW:  # looking at all leaves is faster than climbing
+                tree[width:].min(axis=0, out=tree[1])
+            else:
+                nodes = [width + gone, width + at, width + np.where(some, last, at)]
+                for _ in range(width.bit_length() - 1):
+                    nodes = [node >> 1 for node in nodes]
+                    for node in nodes:
+                        tree[node, own] = np.minimum(tree[2 * node, own], tree[2 * node + 1, own])
             own = own[tree[1, own] < _NONE]
         live = tokens.T >= 0
         ids, ends = tokens.T[live].astype(np.int32).tobytes(), [0, *(4 * np.cumsum(live.sum(axis=1))).tolist()]
@@ -90,7 +93,8 @@ class Encoder:
         words = [_WORDS.findall(text) for text in texts]
         if len(self.words) > _CACHED_WORDS:  # a worker's memory stays bounded on any corpus
             self.words = {}
-        new = {word: [piece.encode("utf-8") for piece in self.split.findall(word)] for word in set().union(*words) - self.words.keys()}
+        new = {word: [word.encode("utf-8")] if word.isascii() and word.lstrip(" ").isalpha() else  # letters are one piece
+               [piece.encode("utf-8") for piece in self.split.findall(word)] for word in set().union(*words) - self.words.keys()}
         ids, groups = {}, {}
         for piece in {piece for pieces in new.values() for piece in pieces}:
             groups.setdefault((len(piece) - 1).bit_length(), []).append(piece)
@@ -153,16 +157,25 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
     return kept.withColumn(source, F.col(text)).mapInArrow(_encode(shared, source, into), f"{fields}, `{into}` array<int>")
 
 
+def _joined(pieces: pa.Array, counts: np.ndarray) -> pa.Array:
+    """Consecutive byte strings joined into one for each count; their bytes already stand together."""
+    if not len(pieces):
+        return pa.array([b""] * len(counts), pa.binary())
+    _, starts, data = pieces.buffers()
+    ends = np.frombuffer(starts, np.int32)[pieces.offset + np.cumsum(np.r_[0, counts])]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(ends), data])
+
+
 def decode_ids(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for."""
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = dict(zip(shared.value.values(), shared.value))
+        table = pa.array([tokens.get(i, b"") for i in range(max(tokens) + 1)], pa.binary())
         for batch in batches:
-            yield pa.array([b"".join(map(tokens.__getitem__, row.values.to_numpy().tolist() if row.is_valid else ()))
-                            for row in batch], pa.binary())
+            yield _joined(table.take(batch.flatten()), batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
 
     return decoded(ids)
 

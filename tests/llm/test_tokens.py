@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 
 from fxlake.llm import tokens
@@ -15,3 +16,9 @@ def test_a_large_batch_is_encoded_in_parts():
     found = pa.Table.from_batches(parts).to_pydict()
     assert found["n"] == [0, 1, 2]
     assert found["ids"] == [list(b"ab " * 200_000), [], list(b"ab")]
+
+
+def test_decoded_bytes_are_joined_for_each_text():
+    pieces = pa.array([b"left out", b"a", b"", b"bc", b"d"], pa.binary()).slice(1)
+    assert tokens._joined(pieces, np.array([0, 3, 0, 1])).to_pylist() == [b"", b"abc", b"", b"d"]
+    assert tokens._joined(pieces[:0], np.array([0, 0])).to_pylist() == [b"", b""]
