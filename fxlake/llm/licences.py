@@ -1,13 +1,13 @@
 """Licence statements in documents, found by a trained paragraph classifier, in DataFrame operations only.
 
 A sparse logistic regression over word n-grams tells licence families from ordinary text. It learns from the statements below
-and from a bounded sample of ordinary paragraphs; half of the sample is kept aside to calibrate how sure it must be. A
+and from the ordinary paragraphs of all documents; half of these are kept aside to calibrate how sure it must be. A
 named family must also share enough words with one of its statements; what passes only the first test is `unknown`.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -43,8 +43,8 @@ STATEMENTS = {
 }
 FAMILIES = list(STATEMENTS)
 UNKNOWN = "unknown"
-#: Documents whose paragraphs serve as ordinary text to learn and calibrate from: those with the smallest hashed ids.
-SAMPLE_DOCUMENTS = 1000
+#: All ordinary text together weighs at most as much as this many paragraphs, or a large collection would outweigh the statements.
+ORDINARY_WEIGHT = 5000
 _TERMS = "SELECT *, concat(words, pairs) AS terms FROM __THIS__"
 
 
@@ -65,29 +65,40 @@ def _statements(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*").withColumn("words", _words(F.col("text")))
 
 
+def _ordinary(docs: DataFrame) -> DataFrame:
+    """The paragraphs that don't speak of rights at all."""
+    return paragraphs(docs).filter(~F.lower("text").rlike(r"licen|copyright|public domain|spdx|rights\s+reserved"))
+
+
 def fit_licence_model(docs: DataFrame) -> tuple[PipelineModel, float]:
-    """The classifier, and the certainty that 99.9 percent of the ordinary paragraphs set aside stay below."""
-    sample = docs.filter("text is not null").select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    ordinary = stored(paragraphs(sample).filter(~F.lower("text").rlike(r"licen|copyright|public domain|spdx|rights\s+reserved"))
-                      .select("words", F.xxhash64("text").alias("at")), "ordinary-paragraphs")
+    """The classifier, and the certainty that 99.9 percent of the ordinary paragraphs set aside stay below.
+
+    Every paragraph of `docs` counts. Those with the same terms are learned as one row with their number as its weight.
+    """
+    docs = docs.filter("text is not null").select("doc_id", "text")
     statements = _statements(docs.sparkSession)
-    # A statement also occurs amid other words, so each is learned with an ordinary beginning and end, too.
-    around = ordinary.filter("at % 2 = 0").orderBy("at").limit(8).select(F.slice("words", 1, 6).alias("around"))
+    # A statement also occurs amid other words, so each is learned with a few ordinary beginnings and ends, too.
+    around = (_ordinary(docs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(16)).orderBy(F.xxhash64("text")).limit(8)
+              .select(F.slice("words", 1, 6).alias("around")))
     amid = statements.crossJoin(F.broadcast(around)).select("class", F.concat("around", "words", "around").alias("words"))
     pairs, terms = NGram(n=2, inputCol="words", outputCol="pairs"), SQLTransformer(statement=_TERMS)
     # Only words and pairs that some statement has can speak for a licence; ordinary text shows how much each says.
     vocabulary = terms.transform(pairs.transform(statements)).select(F.explode("terms").alias("term")).distinct().orderBy("term")
-    learned = (statements.select("class", "words").unionByName(amid)
-               .unionByName(ordinary.filter("at % 2 = 0").select(F.lit(0.0).alias("class"), "words")))
-    weighted = stored(learned.withColumn("weight", F.when(F.col("class") == 0, 1.0).otherwise(3.0)).coalesce(1), "licence-training")
-    model = Pipeline(stages=[
-        pairs, terms,
-        CountVectorizerModel.from_vocabulary([row[0] for row in vocabulary.collect()], "terms", "features").setBinary(True),
-        LogisticRegression(labelCol="class", weightCol="weight", regParam=0.002, maxIter=60, family="multinomial"),
-    ]).fit(weighted)
-    aside = model.transform(ordinary.filter("at % 2 != 0")).select((1 - vector_to_array("probability")[0]).alias("p"))
-    sure = aside.agg(F.percentile("p", 0.999)).first()[0]
-    return model, max(0.5, sure or 0.0)
+    features = PipelineModel([pairs, terms, CountVectorizerModel.from_vocabulary(
+        [row[0] for row in vocabulary.collect()], "terms", "features").setBinary(True)])
+    ordinary = stored(features.transform(_ordinary(docs)).groupBy("features", (F.xxhash64("text") % 2 == 0).alias("learned"))
+                      .agg(F.count(F.lit(1)).alias("n")), "ordinary-paragraphs")
+    total = ordinary.filter("learned").agg(F.sum("n")).first()[0] or 1
+    learned = (features.transform(statements.select("class", "words").unionByName(amid)).select("class", "features", F.lit(3.0).alias("weight"))
+               .unionByName(ordinary.filter("learned").select(F.lit(0.0).alias("class"), "features",
+                                                              (F.col("n") * min(1.0, ORDINARY_WEIGHT / total)).alias("weight"))))
+    classifier = LogisticRegression(labelCol="class", weightCol="weight", regParam=0.002, maxIter=60, family="multinomial").fit(
+        stored(learned, "licence-training"))
+    # Rounded up, so that the percentile keeps a bounded number of values.
+    aside = classifier.transform(ordinary.filter("not learned")).select(
+        (F.ceil((1 - vector_to_array("probability")[0]) * 1e6) / 1e6).alias("p"), "n")
+    sure = aside.agg(F.percentile("p", 0.999, F.col("n"))).first()[0]
+    return PipelineModel([*features.stages, classifier]), max(0.5, sure or 0.0)
 
 
 def licence_statements(docs: DataFrame, model: PipelineModel, certainty: float, overlap: float = 0.6) -> DataFrame:

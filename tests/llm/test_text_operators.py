@@ -199,6 +199,14 @@ def test_licences(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in rows] == [(60, 1, "MIT")]
 
 
+def test_licences_are_told_from_all_ordinary_paragraphs(spark, monkeypatch):
+    tables, stored = {}, licences.stored
+    monkeypatch.setattr(licences, "stored", lambda df, purpose: tables.setdefault(purpose, stored(df, purpose)))
+    docs = spark.range(1500).selectExpr("id AS doc_id", "concat('the rate of day ', id, '\\nis not known') AS text")
+    licences.fit_licence_model(docs)
+    assert tables["ordinary-paragraphs"].agg(F.sum("n")).first()[0] == 3000
+
+
 def test_reserved_rights_are_a_licence_statement(spark):
     texts = [prose(i, 30) + " all the rights of a reserved seat" * (i % 9 == 0) + "\nAll rights reserved." * (i % 3 == 0) for i in range(60)]
     rows = licences.document_licences(spark, _written(spark, texts)).collect()
