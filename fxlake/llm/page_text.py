@@ -1,9 +1,10 @@
-"""Main text of web pages: page structure first, then differences from the pages nearest by URL.
+"""Main text of web pages: what sets a page apart from the pages nearest by URL, with its article kept whole.
 
-What stands in an article element counts as the page's text, without the menus, forms, adverts, comments and other
-elements inside it that say what they are. On a page without an article element nothing says where the text is. There, lines
-are compared with other such pages, the nearest before and after it in the URL order of its host that aren't copies of it: lines
-on a longest common subsequence with either belong to the site, not to the page.
+Every page is compared with the nearest ones before and after it in the URL order of its host that aren't copies of it: lines on
+a longest common subsequence with either belong to the site, the others are the page's own. Menus, forms, adverts, comments and
+other elements that say what they are never count, since many differ from page to page. If most of the page's own text stands in
+article elements, these are the main text, including lines that other pages have, too, such as quotes. Otherwise they are
+teasers or missing, and the page's own lines are the main text.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fxlake.llm.storage import stored, with_position
+from fxlake.llm.storage import map_by_id, stored, with_position
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,7 +45,7 @@ def _starts_article(name: str, attributes: str) -> bool:
 
 
 def _around_articles(html: str) -> set[int]:
-    """Where the elements start that have an article in them."""
+    """Where the elements start that have an article in them; menus, sidebars and the like only if they are never closed."""
     opened, found, article = defaultdict(list), set(), -1
     for token in _TOKEN.finditer(html):
         name = (token[3] or "").lower()
@@ -54,20 +55,19 @@ def _around_articles(html: str) -> set[int]:
             opened[name].append(token.start())
             if _starts_article(name, token[4]):
                 article = token.start()
-        elif opened[name] and (start := opened[name].pop()) < article:
+        elif opened[name] and (start := opened[name].pop()) < article and (name == "form" or name not in _ASIDE):
             found.add(start)
     return found.union(start for starts in opened.values() for start in starts if start < article)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """The text blocks of a page in order, and whether they are known to be its article.
+def page_blocks(html: str | None) -> tuple[list[str], list[bool]]:
+    """The text blocks of a page in order, and for each whether it stands in an article.
 
     Character references are decoded and white space inside a block becomes one space. Elements that are never part of
-    the text are left out. If the page has an article, only the blocks in it are returned. No article is left out for its
-    name, nor what stands around one; only inside an article element, where further ones are comments or teasers, names
-    always count.
+    the text are left out. No article is left out for its name, nor what stands around one, nor a form around one; only
+    inside an article element, where further ones are comments or teasers, names always count.
     """
-    inside, outside, block = [], [], []
+    lines, inside, block = [], [], []
     html, at = html or "", 0
     skipped, depth = "", 0  # the element being left out, and how many of its name are open
     articles: list[str] = []
@@ -75,20 +75,19 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
 
     def aside(name: str, attributes: str, start: int) -> bool:
         nonlocal around
-        if name in _ASIDE:
-            return True
-        if name in _VOID or name in ("body", "html") or not attributes or not _ASIDE_NAME.search(attributes):
+        if name not in _ASIDE and (name in _VOID or name in ("body", "html") or not attributes or not _ASIDE_NAME.search(attributes)):
             return False
         if "article" in articles:
             return True
-        if _starts_article(name, attributes):
+        if name not in _ASIDE and _starts_article(name, attributes):
             return False
         around = _around_articles(html) if around is None else around
         return start not in around
 
     def close() -> None:
         if line := " ".join(unescape("".join(block)).split()):
-            (inside if articles else outside).append(line)
+            lines.append(line)
+            inside.append(bool(articles))
         block.clear()
 
     for token in _TOKEN.finditer(html):
@@ -119,7 +118,13 @@ def page_lines(html: str | None) -> tuple[list[str], bool]:
     if not skipped:
         block.append(html[at:])
     close()
-    return (inside, True) if inside else (outside, False)
+    return lines, inside
+
+
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """What the page alone tells of its text: the blocks in its articles and True, or all blocks and False if none is in one."""
+    lines, inside = page_blocks(html)
+    return ([x for x, known in zip(lines, inside) if known], True) if any(inside) else (lines, False)
 
 
 def common_lines(lines: list, others: list) -> list[int]:
@@ -151,12 +156,11 @@ def common_lines(lines: list, others: list) -> list[int]:
 def _hashed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            lines, known = page_lines(html)
+        for html in batch["html"]:
+            lines, inside = page_blocks(html)
             digests = b"".join(hashlib.blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
-            rows.append((known, np.frombuffer(digests, np.int64), np.array([len(x) for x in lines], np.int32)))
-        yield pd.DataFrame({"page_id": batch["page_id"], "host": batch["host"], "path": batch["path"],
-                            "known": [k for k, _, _ in rows], "lines": [x for _, x, _ in rows], "sizes": [n for _, _, n in rows]})
+            rows.append((np.frombuffer(digests, np.int64), np.array([len(x) for x in lines], np.int32), np.array(inside, bool)))
+        yield batch.drop(columns="html").assign(lines=[x for x, _, _ in rows], sizes=[n for _, n, _ in rows], inside=[k for _, _, k in rows])
 
 
 def shared_lines(lines: np.ndarray, sizes: np.ndarray, others: np.ndarray, other_sizes: np.ndarray) -> tuple[list[int], bool]:
@@ -177,7 +181,7 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _site_lines(ordered: DataFrame) -> DataFrame:
-    """page_id and site_lines (numbers) of the pages that have another one to compare with.
+    """position and site_lines (numbers) of the pages that have another one to compare with.
 
     Each page first looks at its neighbours. From a copy it goes on to the page that the copy looks at, so the way past a
     row of copies doubles each time.
@@ -202,34 +206,62 @@ def _site_lines(ordered: DataFrame) -> DataFrame:
         looks = stored(seen.join(beyond, ["near", "step"], "left")
                        .select("position", "step", F.expr("if(open, beyond, near)").alias("near"), F.expr("open and beyond is not null").alias("open")),
                        "page-looks")
-    lines = settled.groupBy("position").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
-    return ordered.select("position", "page_id").join(lines, "position").select("page_id", "site_lines")
+    return settled.groupBy("position").agg(F.array_distinct(F.flatten(F.collect_list("site_lines"))).alias("site_lines"))
+
+
+def own_lines(sizes: np.ndarray, inside: np.ndarray, site: np.ndarray) -> np.ndarray | None:
+    """Numbers of the lines that are the page's main text, or None if its articles are, or all of a page without article.
+
+    As in :func:`shared_lines`, lines count by the square of their length.
+    """
+    own = np.ones(len(sizes), bool)
+    own[site] = False
+    weights = np.square(sizes, dtype=np.float64) * own
+    if inside.any() and weights[inside].sum() >= weights[~inside].sum() or own.all() and not inside.any():
+        return None
+    return np.flatnonzero(own)
+
+
+def _chosen(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        chosen = [own_lines(*x) for x in zip(batch["sizes"], batch["inside"], batch["site_lines"])]
+        found = batch[["page_id", "digest"]].assign(own_lines=chosen)
+        yield found[[x is not None for x in chosen]]
 
 
 def _texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
-        for html, site in zip(batch["html"], batch["site_lines"]):
-            lines, _ = page_lines(html)
-            dropped = set() if site is None else set(site.tolist())
-            texts.append(" ".join(x for i, x in enumerate(lines) if i not in dropped))
+        for html, own in zip(batch["html"], batch["own_lines"]):
+            if own is None:
+                lines, _ = page_lines(html)
+            else:
+                blocks, _ = page_blocks(html)
+                lines = [blocks[i] for i in own]
+            texts.append(" ".join(lines))
         yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """page_id (whole numbers, each once), url and main text of every row of (page_id, url, html).
+    """page_id (whole numbers), url and main text of every row of (page_id, url, html).
 
     Other columns are ignored. A null page or one without text gives an empty text. A page without URL is compared with
-    others that have none. A page keeps all its lines if its host has no other page without an article, or only copies of it.
+    others that have none. If a page's host has no other page, or only copies of it, the page's articles are its text, or all
+    its lines if it has none.
     """
-    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
+    pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", F.xxhash64("url", "html").alias("digest"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)", 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//[^/?#]*)?(.*)$", 1)
-    lines = pages.select("page_id", "html", host.alias("host"), path.alias("path")).mapInPandas(
-        _hashed_lines, "page_id long, host string, path string, known boolean, lines array<long>, sizes array<int>")
-    unclear = lines.filter("not known and size(lines) > 0 and page_id is not null").drop("known")
-    site = _site_lines(with_position(unclear, "host", "path", "page_id", purpose="page-order"))
-    return pages.join(site, "page_id", "left").mapInPandas(_texts, "page_id long, url string, text string")
+    lines = map_by_id(pages.select("page_id", "digest", "html", host.alias("host"), path.alias("path")), _hashed_lines,
+                      "page_id long, digest long, host string, path string, lines array<long>, sizes array<int>, inside array<boolean>", "page_id")
+    ordered = with_position(lines.filter("size(lines) > 0"), "host", "path", "page_id", purpose="page-order")
+    compared = ordered.select("position", "page_id", "digest", "sizes", "inside").join(_site_lines(ordered), "position")
+    chosen = map_by_id(compared, _chosen, "page_id long, digest long, own_lines array<int>", "page_id")
+    # Rows that repeat a page get its lines once each. Written first, so that pages needn't move if few have such lines.
+    chosen = stored(chosen.groupBy("page_id", "digest").agg(F.any_value("own_lines").alias("own_lines")), "page-lines")
+    chosen = chosen.select(F.col("page_id").alias("of_page"), F.col("digest").alias("of_digest"), "own_lines")
+    found = pages.join(chosen, F.col("page_id").eqNullSafe(F.col("of_page")) & (F.col("digest") == F.col("of_digest")), "left")
+    return map_by_id(found.select("page_id", "url", "html", "own_lines"), _texts, "page_id long, url string, text string", "page_id")
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

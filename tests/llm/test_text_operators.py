@@ -50,7 +50,20 @@ def test_copies_side_by_side_keep_their_text(spark):
     assert got == {**{i: f"{text} Seen {seen[i]}" for i, text in enumerate(texts)}, 20: f"Menu {texts[0]} Seen 1", 21: f"Menu {texts[0]} Seen 1"}
 
 
+def test_pages_with_articles_are_compared_too(spark):
+    story = [prose(i, 40) for i in range(4)]
+    teaser = "<p>Popular now</p><p>Weather</p><article>Read our special</article><div><p>{}</p><p>Weather</p></div>"
+    quote = "<p>Popular now</p><article><p>{}</p><p>Weather</p></article>"  # the article's line stays, though others have it
+    rows = [(i, f"http://a.b/{i}", (quote if i == 2 else teaser).format(x)) for i, x in enumerate(story)]
+    rows += [rows[0], (None, "http://a.b/9", teaser.format("Nameless " + prose(9, 40)))]
+    got = sorted((-1 if r.page_id is None else r.page_id, r.text) for r in page_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())
+    assert got == [(-1, "Nameless " + prose(9, 40)), (0, story[0]), (0, story[0]), (1, story[1]), (2, story[2] + " Weather"), (3, story[3])]
+
+
 @pytest.mark.parametrize("html", [
+    '<form id="page"><nav>Menu</nav><article><p>Text</p><form>Search</form></article></form>',
+    "<nav><ul><li>Menu</ul><article><p>Text</p></article>",
+    "<aside><article>Teaser</article></aside><article>Text</article>",
     "<div class='layout has-sidebar'><article><p>Text</article><div class=sidebar>Links</div></div>",
     '<article class="post comments-open"><p>Text<div class="big share">Share</div></article>',
     '<div class="header"><p>Site</p><main class="comments"><p>Text</p></main></div>',
