@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake.operators.routing import normalized_text
+from fxlake.sources import sinks
 
 log = logging.getLogger("fxlake")
 
@@ -22,6 +23,8 @@ ATTEMPTS = 3
 BLANKS = {"currency": "[a-z]{3}", "other": "[a-z]{3}", "day": "[0-9]{4}-[0-9]{2}-[0-9]{2}", "year": "[0-9]{4}", "n": "[0-9]{1,9}"}
 ANSWER_ROWS = "question_id long, form string, attempt int, item string, day date, value double"
 NOTHING_FOUND = "Nothing was found on this."
+# Replies that match rows of served tables with each other. It decides how they are planned, never what they return.
+MATCHES_TABLES = re.compile(r"\bjoin\b", re.I)
 
 
 def form_pattern(form: str) -> tuple[str, list[str]]:
@@ -40,6 +43,10 @@ def query_text(reply: str) -> str:
 def _answered(asked: DataFrame, reply: str, blanks: list[str]) -> DataFrame:
     """The rows of one reply for every row of ``asked``; raises AnalysisException if it is no query that runs."""
     body = re.sub(r":(\w+)\b", lambda m: f"asked.asked_{m[1]}" if m[1] in blanks else m[0], query_text(reply))
+    if MATCHES_TABLES.search(body):
+        # Spark compares a lateral query's rows with the questions last, after it has moved and sorted every match between the
+        # tables. In a branch of a union it compares them where the reply does.
+        body = f"SELECT item, day, value FROM ({body}\n) UNION ALL SELECT NULL, NULL, NULL WHERE false"
     # As a subquery, only a single SELECT or WITH query can be parsed.
     return asked.sparkSession.sql(
         f"""SELECT asked.*, CAST(answer.item AS string) AS item, CAST(answer.day AS date) AS day,
@@ -69,6 +76,10 @@ def answer_with_sql(questions: DataFrame, forms: DataFrame, attempts: int = ATTE
         keys = [f"asked_{name}" for name in blanks]
         # Equal questions are answered once.
         asked = own.select("form", *keys).distinct()
+        if any(MATCHES_TABLES.search(reply) for reply in replies[:attempts]):
+            # Stored, their size is known, so that few questions are sent to the matches and not all matches to the questions.
+            # The filter lets Spark skip partitions of the served tables that nobody asked for.
+            asked = sinks.replace_table(asked, "asked").filter(F.col("form") == form)
         for attempt, reply in enumerate(replies[:attempts], 1):
             try:
                 found = _answered(asked, reply, blanks)

@@ -27,6 +27,30 @@ def test_sql_answers_use_the_first_reply_that_runs(spark):
     assert found == {1: low, 2: low, 3: (3, None, None, None), 4: none, 5: none, 6: none, 7: none}
 
 
+def test_replies_that_join_tables_keep_only_what_was_asked(spark, capsys):
+    rates = {"AAA": [6.0, 8.0, 9.0], "BBB": [2.0, 4.0], "CCC": [1.0, 5.0, 3.0]}
+    spark.createDataFrame([(c, D(2024, 1, i + 1), r) for c, rs in rates.items() for i, r in enumerate(rs)],
+                          "currency string, date date, rate double").createOrReplaceTempView("facts")
+    pairs = "FROM facts AS a JOIN facts AS b ON a.date = b.date WHERE a.currency = :currency AND b.currency = :other"
+    # Forms, replies and questions are made up for the test.
+    forms = spark.createDataFrame([
+        ("{currency} against {other}", [f"SELECT a.currency AS item, a.date AS day, a.rate / b.rate AS value {pairs} ORDER BY a.date DESC LIMIT 1"]),
+        ("{currency} vs {other} on {day}", [f"SELECT a.currency AS item, a.date AS day, a.rate / b.rate AS value {pairs} AND a.date = CAST(:day AS date)"]),
+        ("days of {currency} and {other}", [f"SELECT 'days' AS item, CAST(NULL AS date) AS day, count(*) AS value {pairs}"])],
+        "form string, replies array<string>")
+    questions = spark.createDataFrame([
+        (1, "aaa against bbb"), (2, "AAA against CCC"), (3, "aaa against zzz"), (4, "aaa vs bbb on 2024-01-01"), (5, "bbb vs ccc on 2024-01-03"),
+        (6, "days of aaa and bbb"), (7, "days of aaa and zzz"), (8, "aaa against bbb")], "question_id long, text string")
+    found = answers.answer_with_sql(questions, forms)
+    assert {r.question_id: (r.item, r.day, r.value) for r in found.collect()} == {
+        1: ("AAA", D(2024, 1, 2), 2.0), 2: ("AAA", D(2024, 1, 3), 3.0), 3: (None,) * 3, 4: ("AAA", D(2024, 1, 1), 3.0), 5: (None,) * 3,
+        6: ("days", None, 2.0), 7: ("days", None, 0.0), 8: ("AAA", D(2024, 1, 2), 2.0)}
+    capsys.readouterr()
+    answers.answer_with_sql(questions, forms.limit(1)).explain()
+    _, numbered = capsys.readouterr().out.split("row_number()")
+    assert "Join [asked_currency" in numbered, "all pairs are numbered, not only those asked for"
+
+
 def test_answers_hold_numbers_context_or_both(spark):
     rows = spark.createDataFrame([(1, "BRL", D(2024, 1, 2), 5.0), (3, "BRL", D(2024, 1, 2), 5.0), (3, "BRL", D(2024, 1, 3), 4.0)],
                                  "question_id long, item string, day date, value double")
