@@ -270,7 +270,7 @@ def _score_block(k: int):
         is_q = pdf["asked"].notna().to_numpy()
         qs, cs = pdf[is_q], pdf[~is_q].sort_values(["path", "chunk_no"], kind="stable")
         if qs.empty or cs.empty:
-            return pd.DataFrame({f.name: [] for f in _HIT_SCHEMA.fields})
+            return pd.DataFrame()
         (q, q_norm), (c, c_norm) = _matrix(qs["vec"]), _matrix(cs["vec"])
         if _exact_in_single(q, q_norm, c, c_norm):  # half the time, same scores
             q, c = q.astype(np.float32), c.astype(np.float32)
